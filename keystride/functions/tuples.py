@@ -121,19 +121,19 @@ def json_tuple_length(text: Column) -> Column:
 
 def json_tuple_number(text: Column, index: int) -> Column:
     """Element ``index`` of a JSON tuple as a double, NULL unless it is a JSON number."""
-    e = F.try_variant_get(F.try_parse_json(text), f"$[{index}]")
+    e = F.try_variant_get(F.try_parse_json(text), f"$[{index}]", "variant")
     return F.when(_variant_kind(e) == 2, F.try_variant_get(e, "$", "double"))
 
 
 def json_tuple_bigint(text: Column, index: int) -> Column:
     """Element ``index`` when it is a JSON integer in the signed 64-bit range, else NULL."""
-    e = F.try_variant_get(F.try_parse_json(text), f"$[{index}]")
+    e = F.try_variant_get(F.try_parse_json(text), f"$[{index}]", "variant")
     return F.when(F.schema_of_variant(e).isin(*_INTEGER_TYPES), F.try_variant_get(e, "$", "bigint"))
 
 
 def json_tuple_string(text: Column, index: int) -> Column:
     """Element ``index`` when it is a JSON string (unquoted), else NULL."""
-    e = F.try_variant_get(F.try_parse_json(text), f"$[{index}]")
+    e = F.try_variant_get(F.try_parse_json(text), f"$[{index}]", "variant")
     return F.when(F.schema_of_variant(e) == "STRING", F.try_variant_get(e, "$", "string"))
 
 
