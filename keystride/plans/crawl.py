@@ -324,3 +324,26 @@ def _tuple_ge(a: Sequence[Any], b: Sequence[Any]) -> bool:
 def sink_table(spark: SparkSession, target_path: str) -> DataFrame:
     """Read a crawl's target table back, with its ``job_id`` and ``chunk_no`` partitions."""
     return spark.read.parquet(target_path)
+
+
+def resume_ranges(jobs: DataFrame, log: DataFrame, keys: Sequence[str]):
+    """Remaining range, iteration offset and first log row of every job.
+
+    ``jobs`` are registry rows whose bounds are integer tuples of the key's length
+    (see :func:`keystride.plans.registry.runnable_jobs`).  Returns ``(ranges,
+    offsets, start_tuples)`` for :func:`run_crawl`: work starts strictly above
+    the resume tuple (the greater of the start bound and the last checkpoint),
+    numbering continues from the log, and a job with no log rows but a start
+    bound logs that bound as iteration 1 first."""
+    res = resume_frame(jobs, log)
+    n = len(keys)
+    cols = [F.col("job_id"), F.col("chunk_min").alias("chunk_size"),
+            F.col("resume_tuple").isNotNull().alias("has_start"),
+            F.col("boundary_end_tuple").isNotNull().alias("has_end")]
+    cols += [json_tuple_bigint(F.col("resume_tuple"), i).alias(f"start_{i}") for i in range(n)]
+    cols += [json_tuple_bigint(F.col("boundary_end_tuple"), i).alias(f"end_{i}") for i in range(n)]
+    ranges = res.select(*cols)
+    offsets = res.select("job_id", (F.col("next_iteration_num") - 1).cast("bigint").alias("iteration_offset"))
+    starts = res.where(F.col("resume_iteration_num").isNull() & F.col("boundary_start_tuple").isNotNull()).select(
+        "job_id", F.to_json(F.try_parse_json(F.col("boundary_start_tuple"))).alias("chunk_last_tuple"))
+    return ranges, offsets, starts
