@@ -63,3 +63,55 @@ def select_aliased(spark: SparkSession, base: str) -> DataFrame:
     """ordinal1 * ordinal2 AS product, weight, score AS measure."""
     return K.select_aliased(work(spark, base), ["ordinal1 * ordinal2", "weight", "score"],
                             ["product", None, "measure"])
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the jobs above return.
+KEY_ROW_COUNTS_SQL = """
+SELECT ordinal1, ordinal2, count(*) AS row_count FROM work_item GROUP BY ordinal1, ordinal2
+"""
+
+KEY_RANGE_ROWS_SQL = """
+SELECT ordinal1, ordinal2, weight, arrived_ts FROM work_item
+WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL
+  AND ((ordinal1 > 1000100) OR (ordinal1 = 1000100 AND ordinal2 > 10))
+  AND ((ordinal1 < 1000400) OR (ordinal1 = 1000400 AND ordinal2 <= 20))
+"""
+
+TUPLE_FLAGS_SQL = """
+SELECT ordinal1, ordinal2, region,
+  (ordinal1 > 1000100) OR (ordinal1 = 1000100 AND ordinal2 > 10)
+    OR (ordinal1 = 1000100 AND ordinal2 = 10 AND region > 'north') AS gt,
+  (ordinal1 > 1000100) OR (ordinal1 = 1000100 AND ordinal2 > 10)
+    OR (ordinal1 = 1000100 AND ordinal2 = 10 AND region >= 'north') AS ge
+FROM work_item
+"""
+
+DAILY_HIGH_KEYS_SQL = """
+SELECT CAST(arrived_ts AS DATE) AS arrival_date,
+  max_by(ordinal1, (ordinal1, ordinal2)) AS max_ordinal1, max_by(ordinal2, (ordinal1, ordinal2)) AS max_ordinal2,
+  '[' || max_by(ordinal1, (ordinal1, ordinal2)) || ',' || max_by(ordinal2, (ordinal1, ordinal2)) || ']' AS key_tuple
+FROM work_item WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL GROUP BY 1
+"""
+
+KEY_PAGE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal1, ordinal2) AS INTEGER) AS page_pos, ordinal1, ordinal2
+FROM (SELECT DISTINCT ordinal1, ordinal2 FROM work_item
+      WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL
+        AND (ordinal1 > 777 OR (ordinal1 = 777 AND ordinal2 > 5)))
+ORDER BY ordinal1, ordinal2 LIMIT 1000
+"""
+
+SORT_SPEC_RANKS_SQL = """
+SELECT rank() OVER (ORDER BY region DESC NULLS LAST, ordinal1 ASC NULLS FIRST, score DESC NULLS LAST) AS pos,
+  region, ordinal1, score FROM work_item
+"""
+
+FIRST_KEY_GAPS_SQL = """
+SELECT a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS gap_size FROM (
+  SELECT ordinal1 AS a, lead(ordinal1) OVER (ORDER BY ordinal1) AS b
+  FROM (SELECT DISTINCT ordinal1 FROM work_item WHERE ordinal1 IS NOT NULL)) WHERE b > a + 1
+"""
+
+EXISTING_COLUMNS_SQL = "SELECT region, ordinal1, weight FROM work_item"
+
+ALIASED_COLUMNS_SQL = "SELECT ordinal1 * ordinal2 AS product, weight, score AS measure FROM work_item"

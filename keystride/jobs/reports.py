@@ -172,3 +172,95 @@ def log_ingest(spark: SparkSession, base: str) -> DataFrame:
     log.join(known, "job_id", "left_anti").write.mode("overwrite").parquet(f"{run}/quarantine")
     append_log(log.join(known, "job_id", "left_semi").distinct(), f"{run}/log")
     return read_log(spark, f"{run}/log").select(*LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) stating what several of the jobs above return.
+MISSED_KEYS_SQL = """
+SELECT ordinal1, ordinal2, count(*) AS row_count FROM work_item w
+WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM crawl_target t WHERE t.ordinal1 = w.ordinal1 AND t.ordinal2 = w.ordinal2)
+GROUP BY ordinal1, ordinal2
+"""
+
+REPEATED_HANDLING_SQL = """
+SELECT ordinal1, ordinal2, count(*) AS times, count(DISTINCT job_id) AS jobs,
+  min(processed_ts) AS first_ts, max(processed_ts) AS last_ts
+FROM crawl_target GROUP BY ordinal1, ordinal2 HAVING count(*) > 1
+"""
+
+LATEST_HANDLING_SQL = """
+SELECT ordinal1, ordinal2, arg_max(job_id, (processed_ts, job_id, process_id)) AS job_id, max(processed_ts) AS processed_ts,
+  arg_max(process_id, (processed_ts, job_id, process_id)) AS process_id
+FROM crawl_target GROUP BY ordinal1, ordinal2
+"""
+
+AVAILABLE_TASKS_SQL = """
+SELECT task_id, crawler_job_id FROM crawl_task
+WHERE started_ts IS NULL AND wait_until_ts <= TIMESTAMP '2026-03-10 12:00:00' AND deadline_ts > TIMESTAMP '2026-03-10 12:00:00'
+"""
+
+TASK_STATES_SQL = """
+SELECT state, count(*) AS task_count, count(DISTINCT crawler_job_id) AS job_count FROM (
+  SELECT crawler_job_id, CASE
+    WHEN ended_ts IS NOT NULL AND error_occurred THEN 'failed'
+    WHEN ended_ts IS NOT NULL THEN 'done'
+    WHEN started_ts IS NOT NULL THEN 'running'
+    WHEN deadline_ts <= TIMESTAMP '2026-03-20 00:00:00' THEN 'expired'
+    WHEN wait_until_ts > TIMESTAMP '2026-03-20 00:00:00' THEN 'waiting'
+    ELSE 'available' END AS state FROM crawl_task) GROUP BY state
+"""
+
+_LATEST_LOG = """
+latest AS (SELECT job_id, max(iteration_num) AS last_iteration_num,
+  arg_max(chunk_last_tuple, iteration_num) AS last_tuple FROM crawl_iteration GROUP BY job_id)
+"""
+
+TASK_OVERVIEW_SQL = "WITH " + _LATEST_LOG + """
+SELECT t.task_id, t.crawler_job_id, j.job_name, l.last_iteration_num, l.last_tuple,
+  (epoch_us(t.ended_ts) - epoch_us(t.started_ts)) / 1e6 AS run_secs, t.error_occurred
+FROM crawl_task t LEFT JOIN crawl_job j ON j.job_id = t.crawler_job_id LEFT JOIN latest l ON l.job_id = t.crawler_job_id
+"""
+
+COMPACT_LOG_SQL = """
+SELECT DISTINCT * FROM crawl_iteration c
+WHERE iteration_num = (SELECT max(iteration_num) FROM crawl_iteration d WHERE d.job_id = c.job_id)
+"""
+
+THROUGHPUT_SQL = """
+SELECT job_id, process_id, count(*) AS chunks, min(logged_ts) AS first_logged_ts, max(logged_ts) AS last_logged_ts,
+  sum((epoch_us(logged_ts) - epoch_us(started_ts)) / 1e6) AS busy_secs,
+  CASE WHEN max(logged_ts) > min(logged_ts)
+    THEN count(*) / ((epoch_us(max(logged_ts)) - epoch_us(min(logged_ts))) / 1e6 / 3600.0) END AS chunks_per_hour
+FROM (SELECT DISTINCT * FROM crawl_iteration) GROUP BY job_id, process_id
+"""
+
+RUNS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM crawl_iteration),
+f AS (SELECT *, CASE WHEN lag(process_id) OVER w IS NOT DISTINCT FROM process_id THEN 0 ELSE 1 END AS n
+      FROM d WINDOW w AS (PARTITION BY job_id ORDER BY iteration_num)),
+g AS (SELECT *, sum(n) OVER (PARTITION BY job_id ORDER BY iteration_num ROWS UNBOUNDED PRECEDING) AS run_no FROM f)
+SELECT job_id, CAST(run_no AS BIGINT) AS run_no, any_value(process_id) AS process_id, min(iteration_num) AS first_iteration,
+  max(iteration_num) AS last_iteration, count(*) AS chunks, min(started_ts) AS started_ts, max(logged_ts) AS ended_ts,
+  arg_max(chunk_last_tuple, iteration_num) AS last_tuple
+FROM g GROUP BY job_id, run_no
+"""
+
+TIMING_STATS_SQL = """
+WITH d AS (SELECT job_id, (epoch_us(fetched_ts) - epoch_us(started_ts)) / 1e6 AS fetch_s,
+                  (epoch_us(logged_ts) - epoch_us(fetched_ts)) / 1e6 AS exec_s FROM (SELECT DISTINCT * FROM crawl_iteration))
+SELECT job_id, count(*) AS chunks, avg(fetch_s) AS mean_fetch, avg(exec_s) AS mean_exec,
+  quantile_disc(exec_s, 0.5) AS p50_exec, quantile_disc(exec_s, 0.95) AS p95_exec, max(exec_s) AS max_exec,
+  count(*) FILTER (WHERE exec_s < 0) AS negative_exec
+FROM d GROUP BY job_id
+"""
+
+RESET_LOG_SQL = """
+SELECT * FROM crawl_iteration WHERE job_id NOT IN (
+  SELECT job_id FROM crawl_job WHERE strpos(job_name, ' --- thread #') > 0)
+"""
+
+REMAINING_JOBS_SQL = "SELECT * FROM crawl_job WHERE strpos(job_name, ' --- thread #') = 0"
+
+CLEAN_WORKSET_SQL = "SELECT DISTINCT * FROM work_item WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL"
+
+KNOWN_JOB_LOG_SQL = "SELECT DISTINCT * FROM crawl_iteration WHERE job_id IN (SELECT job_id FROM crawl_job)"

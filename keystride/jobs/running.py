@@ -87,3 +87,59 @@ def reset_segments(spark: SparkSession, base: str) -> DataFrame:
     return seg.groupBy("series_id", "segment").agg(
         F.count(F.lit(1)).alias("rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.max("cmp_int").alias("max_cmp"), F.sum("payload_int").alias("payload_sum"))
+
+
+# Reference SQL (DuckDB dialect).  NULL compare values are replaced by the type's
+# lowest value inside the ordering struct, since only rows of one segment meet.
+def _amax_sql(cmp: str, payload: str, lowest: str) -> str:
+    return f"""
+WITH d AS (SELECT DISTINCT ON (reading_id) * FROM reading),
+s AS (SELECT *, sum(CASE WHEN {cmp} IS NULL THEN 1 ELSE 0 END)
+        OVER (PARTITION BY series_id ORDER BY seq, reading_id ROWS UNBOUNDED PRECEDING) AS seg FROM d)
+SELECT reading_id, series_id,
+  (max({{'c': coalesce({cmp}, {lowest}), 's': seq, 'r': reading_id, 'p': {payload}}})
+    OVER (PARTITION BY series_id, seg ORDER BY seq, reading_id ROWS UNBOUNDED PRECEDING)).p AS result
+FROM s
+"""
+
+
+ARGMAX_INT_INT_SQL = _amax_sql("cmp_int", "payload_int", "-9223372036854775808")
+ARGMAX_INT_JSON_SQL = _amax_sql("cmp_int", "payload_json", "-9223372036854775808")
+ARGMAX_DBL_INT_SQL = _amax_sql("cmp_dbl", "payload_int", "'-inf'::DOUBLE")
+ARGMAX_DBL_JSON_SQL = _amax_sql("cmp_dbl", "payload_json", "'-inf'::DOUBLE")
+ARGMAX_TS_INT_SQL = _amax_sql("cmp_ts", "payload_int", "TIMESTAMP '0001-01-01'")
+ARGMAX_TS_JSON_SQL = _amax_sql("cmp_ts", "payload_json", "TIMESTAMP '0001-01-01'")
+
+COUNTER_SQL = """
+WITH d AS (SELECT DISTINCT ON (reading_id) * FROM reading),
+s AS (SELECT *, sum(CASE WHEN increment IS NULL THEN 1 ELSE 0 END)
+        OVER (PARTITION BY series_id ORDER BY seq, reading_id ROWS UNBOUNDED PRECEDING) AS seg FROM d)
+SELECT reading_id, series_id, CAST(sum(coalesce(increment, 0))
+  OVER (PARTITION BY series_id, seg ORDER BY seq, reading_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS result FROM s
+"""
+
+COUNTER_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT ON (reading_id) * FROM reading),
+l AS (SELECT series_id, max((seq, reading_id)) FILTER (WHERE increment IS NULL) AS lr FROM d GROUP BY series_id)
+SELECT d.series_id, CAST(coalesce(sum(increment) FILTER (WHERE l.lr IS NULL OR (seq, reading_id) > l.lr), 0) AS BIGINT) AS total,
+  count(*) FILTER (WHERE increment IS NULL) AS resets, count(*) AS rows
+FROM d JOIN l USING (series_id) GROUP BY d.series_id
+"""
+
+ARGMAX_FINAL_SQL = """
+WITH d AS (SELECT DISTINCT ON (reading_id) * FROM reading),
+l AS (SELECT series_id, max((seq, reading_id)) FILTER (WHERE cmp_int IS NULL) AS lr,
+             max(seq) FILTER (WHERE cmp_int IS NULL) AS last_reset_seq FROM d GROUP BY series_id)
+SELECT d.series_id, max({'c': coalesce(cmp_int, -9223372036854775808), 's': seq, 'r': reading_id, 'p': payload_int}).p AS result,
+  any_value(l.last_reset_seq) AS last_reset_seq
+FROM d JOIN l USING (series_id) WHERE l.lr IS NULL OR (seq, reading_id) >= l.lr GROUP BY d.series_id
+"""
+
+SEGMENTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (reading_id) * FROM reading),
+s AS (SELECT *, sum(CASE WHEN cmp_int IS NULL THEN 1 ELSE 0 END)
+        OVER (PARTITION BY series_id ORDER BY seq, reading_id ROWS UNBOUNDED PRECEDING) AS segment FROM d)
+SELECT series_id, CAST(segment AS BIGINT) AS segment, count(*) AS rows, min(seq) AS first_seq, max(seq) AS last_seq,
+  max(cmp_int) AS max_cmp, CAST(sum(payload_int) AS BIGINT) AS payload_sum
+FROM s GROUP BY series_id, segment
+"""

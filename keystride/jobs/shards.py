@@ -108,3 +108,31 @@ def crawl_sharded(spark: SparkSession, base: str) -> DataFrame:
                        start_tuples=starts, iteration_offsets=offsets)
     return result.chunks.select(F.col("job_id").cast("int").alias("shard"), "chunk_no", "last_ordinal1",
                                 "last_ordinal2", "key_count", "row_count")
+
+
+# Reference SQL (DuckDB dialect): equal-width shards of the first key column.
+_SHARDED = """
+WITH b AS (SELECT min(ordinal1) AS lo, CAST(ceil((max(ordinal1) - min(ordinal1)) / 8.0) AS BIGINT) AS w FROM work_item),
+k AS (SELECT ordinal1, ordinal2, count(*) AS c FROM work_item
+      WHERE ordinal1 IS NOT NULL AND ordinal2 IS NOT NULL GROUP BY ordinal1, ordinal2),
+s AS (SELECT k.*, (SELECT min(i) FROM range(8) t(i)
+        WHERE (k.ordinal1 > b.lo + i * b.w OR (k.ordinal1 = b.lo + i * b.w AND k.ordinal2 > 0))
+          AND (k.ordinal1 < b.lo + (i + 1) * b.w OR (k.ordinal1 = b.lo + (i + 1) * b.w AND k.ordinal2 <= 0))
+      ) AS shard FROM k, b)
+"""
+
+SHARD_LABELS_SQL = _SHARDED + "SELECT ordinal1, ordinal2, CAST(shard AS INTEGER) AS shard FROM s"
+
+SHARD_BALANCE_SQL = _SHARDED + """
+SELECT CAST(shard AS INTEGER) AS shard, count(*) AS keys, CAST(sum(c) AS BIGINT) AS rows,
+  CAST(ceil(count(*) / 80.0) AS BIGINT) AS chunks, sum(c) / (SELECT sum(c) FROM s) AS share
+FROM s GROUP BY shard
+"""
+
+SHARDED_CHECKPOINTS_SQL = _SHARDED + """
+, r AS (SELECT *, (row_number() OVER (PARTITION BY shard ORDER BY ordinal1, ordinal2) - 1) // 80 + 1 AS chunk_no
+        FROM s WHERE shard IS NOT NULL)
+SELECT CAST(shard AS INTEGER) AS shard, chunk_no, max_by(ordinal1, (ordinal1, ordinal2)) AS last_ordinal1,
+  max_by(ordinal2, (ordinal1, ordinal2)) AS last_ordinal2, count(*) AS key_count, CAST(sum(c) AS BIGINT) AS row_count
+FROM r GROUP BY shard, chunk_no
+"""

@@ -197,9 +197,17 @@ def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = ()) ->
     partition overwrite, so rewriting a chunk replaces exactly its rows.  Rows are
     range-partitioned on the chunk first so each chunk lands in few files."""
     order = ["job_id", "chunk_no", *[k for k in keys if k in out.columns]]
-    (out.repartitionByRange(*[F.col(c) for c in order])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("job_id", "chunk_no").parquet(target_path))
+    writer = out.repartitionByRange(*[F.col(c) for c in order]).write.partitionBy("job_id", "chunk_no")
+    if _exists(out.sparkSession, target_path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target_path)
+    else:
+        writer.mode("errorifexists").parquet(target_path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path: str,

@@ -79,4 +79,9 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputed task sees the same rows.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # cached first, so writing the checkpoint does not compute the rows a second time
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
