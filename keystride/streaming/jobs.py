@@ -26,18 +26,19 @@ def _updates_to(path: str):
     return sink
 
 
-def stream_counter(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+def stream_counter(spark: SparkSession, base: str, run: str | None = None, max_files: int | None = None) -> DataFrame:
     """Resettable counter per series over the reading stream, carried across batches."""
     run = run or new_run_dir(spark, "stream_counter")
-    readings = stream_table(spark, base, "reading").dropDuplicates(["reading_id"])
+    readings = stream_table(spark, base, "reading", max_files).dropDuplicates(["reading_id"])
     run_available(S.counter_updates(readings), f"{run}/checkpoint", _updates_to(f"{run}/updates"), mode="update")
     return latest_by_batch(spark, f"{run}/updates", ["series_id"]).select("series_id", "total", "last_arrived_ts")
 
 
-def stream_assoc_max(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+def stream_assoc_max(spark: SparkSession, base: str, run: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
     """Running integer arg-max per series over the reading stream, held pair in state."""
     run = run or new_run_dir(spark, "stream_assoc_max")
-    readings = stream_table(spark, base, "reading").dropDuplicates(["reading_id"])
+    readings = stream_table(spark, base, "reading", max_files).dropDuplicates(["reading_id"])
     run_available(S.assoc_max_updates(readings), f"{run}/checkpoint", _updates_to(f"{run}/updates"),
                   mode="update")
     return latest_by_batch(spark, f"{run}/updates", ["series_id"]).select("series_id", "result", "held_max")
