@@ -105,7 +105,7 @@ def crawl_sharded(spark: SparkSession, base: str) -> DataFrame:
     starts = ranges.select("job_id", key_tuple_json("start_0", "start_1").alias("chunk_last_tuple"))
     offsets = ranges.select("job_id", F.lit(1).cast("bigint").alias("iteration_offset"))
     result = run_crawl(rows, ranges, KEYS, f"{run}/log", f"{run}/target", product_handler,
-                       start_tuples=starts, iteration_offsets=offsets)
+                       start_tuples=starts, iteration_offsets=offsets, chunks_per_partition=64)
     return result.chunks.select(F.col("job_id").cast("int").alias("shard"), "chunk_no", "last_ordinal1",
                                 "last_ordinal2", "key_count", "row_count")
 

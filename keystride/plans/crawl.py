@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.functions.tuples import (
-    json_tuple_bigint, json_tuple_length, json_tuple_order_key, key_tuple_json, tuple_gt, tuple_lt,
+    json_tuple_bigint, json_tuple_order_key, key_range_condition, key_tuple_json, tuple_gt, tuple_lt,
 )
 from keystride.operators.keys import chunk_summary, label_rows
 from keystride.operators.ranking import rank_distinct_keys
@@ -192,12 +192,20 @@ def _chunk_log_rows(summary: DataFrame, keys: Sequence[str], offsets: DataFrame,
                     F.lit(logged).cast("timestamp_ntz").alias("logged_ts")))
 
 
-def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = ()) -> None:
-    """Write handler output partitioned by ``(job_id, chunk_no)`` with dynamic
-    partition overwrite, so rewriting a chunk replaces exactly its rows.  Rows are
-    range-partitioned on the chunk first so each chunk lands in few files."""
+def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = (), chunks_per_partition: int = 1) -> None:
+    """Write handler output partitioned by ``(job_id, chunk_no)``, or by blocks of
+    ``chunks_per_partition`` consecutive chunks (``chunk_block``), with dynamic partition
+    overwrite: rewriting a chunk (with the rest of its block) replaces exactly its rows.
+    Blocks keep the number of folders and files bounded when chunks are small.  Rows
+    are range-partitioned on the chunk first so each partition lands in few files."""
     order = ["job_id", "chunk_no", *[k for k in keys if k in out.columns]]
-    writer = out.repartitionByRange(*[F.col(c) for c in order]).write.partitionBy("job_id", "chunk_no")
+    if chunks_per_partition > 1:
+        out = out.withColumn("chunk_block", F.floor((F.col("chunk_no") - 1) / F.lit(chunks_per_partition))
+                             .cast("bigint") + 1)
+        parts = ["job_id", "chunk_block"]
+    else:
+        parts = ["job_id", "chunk_no"]
+    writer = out.repartitionByRange(*[F.col(c) for c in order]).write.partitionBy(*parts)
     if _exists(out.sparkSession, target_path):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target_path)
     else:
@@ -218,7 +226,7 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
               chunks_per_wave: int | None = None, process_id: int | None = None,
               start_tuples: DataFrame | None = None,
               iteration_offsets: DataFrame | None = None,
-              partitions: int | None = None) -> CrawlResult:
+              partitions: int | None = None, chunks_per_partition: int = 1) -> CrawlResult:
     """Crawl every job in ``ranges`` over ``work`` and commit chunks in waves.
 
     ``ranges`` holds the remaining range of each job (see :func:`ranges_frame`).
@@ -228,6 +236,8 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
     chunk's distinct keys (``handler_input="keys"``: ``job_id, keys, row_count,
     chunk_no``) or its workset rows labelled with ``job_id`` and ``chunk_no``
     (``"rows"``), and must return rows keeping ``job_id`` and ``chunk_no``.
+    With ``chunks_per_partition > 1`` the sink is partitioned by blocks of chunks and
+    waves are rounded up to whole blocks, so every block is written by one wave.
     """
     spark = work.sparkSession
     pid = process_id if process_id is not None else new_process_id()
@@ -249,6 +259,8 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
             append_log(first, log_path)
     total = summary.agg(F.max("chunk_no")).first()[0] or 0
     step = chunks_per_wave or max(total, 1)
+    if chunks_per_partition > 1:
+        step = -(-step // chunks_per_partition) * chunks_per_partition
     done_to = 0
     waves = 0
     while done_to < total:
@@ -262,7 +274,7 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
             else:
                 source = chunked
             out = handler(source.where(F.col("chunk_no").between(lo, hi)))
-            write_chunks(out, target_path, keys)
+            write_chunks(out, target_path, keys, chunks_per_partition)
         wave_summary = summary.where(F.col("chunk_no").between(lo, hi))
         append_log(_chunk_log_rows(wave_summary, keys, iteration_offsets, pid, wave_started, fetched, _now()),
                    log_path)
@@ -280,7 +292,7 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
 def crawl_table(work: DataFrame, job: CrawlJob, log_path: str, target_path: str | None = None,
                 handler: Callable[[DataFrame], DataFrame] | None = None, handler_input: str = "keys",
                 deadline: _dt.datetime | None = None, throttle_secs: float | None = None,
-                chunks_per_wave: int | None = None) -> CrawlResult:
+                chunks_per_wave: int | None = None, chunks_per_partition: int = 1) -> CrawlResult:
     """Crawl one job, continuing after its last checkpoint in ``log_path``.
 
     A first run with a start bound logs that bound as iteration 1, so chunk ``c``
@@ -305,10 +317,13 @@ def crawl_table(work: DataFrame, job: CrawlJob, log_path: str, target_path: str
             "job_id", key_tuple_json(*[F.lit(v).cast(t) for v, t in zip(job.start, key_types)]).alias(
                 "chunk_last_tuple"))
     resumed = CrawlJob(job.job_id, job.keys, job.chunk_size, start, job.end, job.name)
+    # the literal range also goes to the scan, so a resumed run skips the finished part
+    work = work.where(key_range_condition(job.keys, start, job.end))
     ranges = ranges_frame(spark, [resumed], key_types)
     offsets = spark.createDataFrame([(job.job_id, offset)], "job_id BIGINT, iteration_offset BIGINT")
     return run_crawl(work, ranges, job.keys, log_path, target_path, handler, handler_input, deadline,
-                     throttle_secs, chunks_per_wave, start_tuples=start_rows, iteration_offsets=offsets)
+                     throttle_secs, chunks_per_wave, start_tuples=start_rows, iteration_offsets=offsets,
+                     chunks_per_partition=chunks_per_partition)
 
 
 def _parse_tuple(spark: SparkSession, text: str | None, key_types: Sequence[str]):

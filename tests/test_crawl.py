@@ -73,3 +73,33 @@ def test_rows_handler_sees_every_row_of_its_chunk(spark):
     crawl_table(rows, CrawlJob(1, ("k1", "k2"), 2), log, target, stats, handler_input="rows")
     got = sorted((r.chunk_no, r.w) for r in spark.read.parquet(target).collect())
     assert got == [(1, 18), (2, 1)]
+
+
+def test_block_partitions_rewrite_idempotently(spark):
+    work = _grid(spark, 12, 5)
+    log, target = _paths(spark)
+    crawl_table(work, CrawlJob(1, ("k1", "k2"), 3), log, target, product_handler_keys, chunks_per_wave=4,
+                chunks_per_partition=4)
+    files = spark.read.parquet(target)
+    assert files.select("chunk_block").distinct().count() == 5  # 20 chunks in blocks of four
+    before = sorted(tuple(r) for r in files.select("chunk_no", "k1", "k2", "product").collect())
+    assert len(before) == 60 and {c for c, *_ in before} == set(range(1, 21))
+    again = files.where(F.col("chunk_block") == 2).select("job_id", "chunk_no", "k1", "k2", "product").toPandas()
+    write_chunks(spark.createDataFrame(again), target, ["k1", "k2"], chunks_per_partition=4)
+    after = sorted(tuple(r) for r in spark.read.parquet(target).select("chunk_no", "k1", "k2", "product").collect())
+    assert before == after
+
+
+def test_bucketed_range_join_equals_broadcast(spark, monkeypatch):
+    from keystride.plans import crawl as C
+    keys = spark.createDataFrame([(k1, k2) for k1 in range(0, 50) for k2 in range(3)], "k1 long, k2 long")
+    jobs = [CrawlJob(1, ("k1", "k2"), 5, (3, 1), (20, 0)), CrawlJob(2, ("k1", "k2"), 5, None, (7, 2)),
+            CrawlJob(3, ("k1", "k2"), 5, (40, 2), None), CrawlJob(4, ("k1", "k2"), 5)]
+    ranges = C.ranges_frame(spark, jobs, ["bigint", "bigint"])
+    direct = sorted(tuple(r) for r in C.assign_ranges(keys, ranges, ["k1", "k2"]).select("job_id", "k1", "k2").collect())
+    monkeypatch.setattr(C, "MAX_BROADCAST_RANGES", 0)
+    monkeypatch.setattr(C, "RANGE_BUCKETS", 6)
+    bucketed = sorted(tuple(r) for r in C.assign_ranges(keys, ranges, ["k1", "k2"]).select("job_id", "k1", "k2").collect())
+    assert direct == bucketed
+    assert len([r for r in direct if r[0] == 4]) == 150
+
