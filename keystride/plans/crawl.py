@@ -80,6 +80,10 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+def _ntz(value: _dt.datetime) -> Column:
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _bound_cols(prefix: str, keys: Sequence[str]) -> list[str]:
     return [f"{prefix}_{i}" for i in range(len(keys))]
 
@@ -187,9 +191,9 @@ def _chunk_log_rows(summary: DataFrame, keys: Sequence[str], offsets: DataFrame,
                     F.when(it > 1, it - 1).cast("bigint").alias("resume_iteration_num"),
                     key_tuple_json(*[F.col(f"last_{k}") for k in keys]).alias("chunk_last_tuple"),
                     F.lit(str(process_id)).cast("decimal(20,0)").alias("process_id"),
-                    F.lit(started).cast("timestamp_ntz").alias("started_ts"),
-                    F.lit(fetched).cast("timestamp_ntz").alias("fetched_ts"),
-                    F.lit(logged).cast("timestamp_ntz").alias("logged_ts")))
+                    _ntz(started).alias("started_ts"),
+                    _ntz(fetched).alias("fetched_ts"),
+                    _ntz(logged).alias("logged_ts")))
 
 
 def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = (), chunks_per_partition: int = 1) -> None:
@@ -252,9 +256,9 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
             "job_id", F.lit(1).cast("bigint").alias("iteration_num"),
             F.lit(None).cast("bigint").alias("resume_iteration_num"), "chunk_last_tuple",
             F.lit(str(pid)).cast("decimal(20,0)").alias("process_id"),
-            F.lit(started).cast("timestamp_ntz").alias("started_ts"),
-            F.lit(started).cast("timestamp_ntz").alias("fetched_ts"),
-            F.lit(_now()).cast("timestamp_ntz").alias("logged_ts"))
+            _ntz(started).alias("started_ts"),
+            _ntz(started).alias("fetched_ts"),
+            _ntz(_now()).alias("logged_ts"))
         if first.take(1):
             append_log(first, log_path)
     total = summary.agg(F.max("chunk_no")).first()[0] or 0

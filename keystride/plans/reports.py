@@ -20,8 +20,14 @@ SHARD_MARK = " --- thread #"
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds with microseconds, as a double."""
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(1e6)
+    """``later - earlier`` in seconds with microseconds, as a double.  Computed on the
+    wall-clock values, so the session time zone (and its DST changes) plays no part."""
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def _safe_div(a: Column, b: Column) -> Column:
@@ -53,7 +59,7 @@ def crawl_progress(jobs: DataFrame, log: DataFrame, now: _dt.datetime) -> DataFr
     sample_secs = seconds_between(F.col("logged_ts"), F.col("_e.logged_ts"))
     sample_size = l0 - e0
     remaining = end0 - l0
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     return j.select(
         "job_id", "job_name", "chunk_size", "boundary_start_tuple", "boundary_end_tuple", "chunk_last_tuple",
         "process_id",
@@ -128,7 +134,7 @@ def stalled_crawls(jobs: DataFrame, log: DataFrame, now: _dt.datetime, threshold
     """Jobs whose latest checkpoint is older than the threshold while the end is not reached."""
     last = latest_rows(log)
     j = jobs.select("job_id", "job_name", "boundary_end_tuple").join(last, "job_id")
-    idle = seconds_between(F.lit(now).cast("timestamp_ntz"), F.col("logged_ts")) / F.lit(3600.0)
+    idle = seconds_between(ntz_literal(now), F.col("logged_ts")) / F.lit(3600.0)
     below_end = F.col("boundary_end_tuple").isNull() | (
         json_tuple_order_key(F.col("chunk_last_tuple")) < json_tuple_order_key(F.col("boundary_end_tuple")))
     return (j.where((idle > threshold_hours) & F.coalesce(below_end, F.lit(False)))

@@ -7,11 +7,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keystride.plans.reports import latest_rows, seconds_between
+from keystride.plans.reports import latest_rows, ntz_literal, seconds_between
 
 
 def _ts(now: _dt.datetime):
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz_literal(now)
 
 
 def available_tasks(tasks: DataFrame, now: _dt.datetime) -> DataFrame:

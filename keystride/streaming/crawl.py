@@ -62,7 +62,8 @@ def classify_arrivals(rows: DataFrame, keys: Sequence[str], ts: str, bucket: Col
 
 
 def hour_bucket(ts: str) -> Column:
-    return F.date_trunc("hour", F.col(ts).cast("timestamp"))
+    """Hours since 1970 on the wall-clock value: monotone in arrival, free of time zones."""
+    return F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
 
 
 def forward_only_batch(keys: Sequence[str], ts: str, target: str, log: str, quarantine: str,
@@ -88,9 +89,7 @@ def forward_only_batch(keys: Sequence[str], ts: str, target: str, log: str, quar
                     F.lit(batch_id if batch_id > 0 else None).cast("bigint").alias("resume_iteration_num"),
                     key_tuple_json(*[F.lit(last[k]) for k in keys]).alias("chunk_last_tuple"),
                     F.lit(str(process_id)).cast("decimal(20,0)").alias("process_id"),
-                    F.lit(now).cast("timestamp_ntz").alias("started_ts"),
-                    F.lit(now).cast("timestamp_ntz").alias("fetched_ts"),
-                    F.lit(now).cast("timestamp_ntz").alias("logged_ts"),
+                    _ntz(now).alias("started_ts"), _ntz(now).alias("fetched_ts"), _ntz(now).alias("logged_ts"),
                     *[F.lit(last[k]).alias(f"_k_{k}") for k in keys])
                 write_batch(row, log, batch_id)
         finally:
@@ -98,6 +97,10 @@ def forward_only_batch(keys: Sequence[str], ts: str, target: str, log: str, quar
     return handle
 
 
+def _ntz(value: _dt.datetime) -> Column:
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _greater(a: dict | None, b: dict | None, keys):
     if a is None:
         return b

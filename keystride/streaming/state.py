@@ -76,7 +76,8 @@ def _amax_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 
 
 def _inputs(stream: DataFrame, cols: dict) -> DataFrame:
-    return stream.select("series_id", *ORDER, F.unix_micros(F.col("arrived_ts").cast("timestamp")).alias("arrived_us"),
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return stream.select("series_id", *ORDER, F.timestamp_diff("MICROSECOND", epoch, F.col("arrived_ts")).alias("arrived_us"),
                          *[c.alias(n) for n, c in cols.items()])
 
 
