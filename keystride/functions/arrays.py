@@ -95,7 +95,7 @@ _UINT64_MAX = 2 ** 64 - 1
 
 
 def _lenient_decimal(e: Column) -> Column:
-    """MySQL-style value before range checks, as decimal(38,0):
+    """Lenient integer value before range checks, as decimal(38,0):
     numbers rounded half away from zero, booleans 1/0, strings their leading
     integer (0 when none), arrays and objects 0, JSON null NULL."""
     first = F.substring(e, 1, 1)

@@ -2,9 +2,8 @@
 
 Shard ``i`` of an equal-width split covers ``((low + i*w, *mins), (low + (i+1)*w, *mins)]``
 with ``w = ceil((high - low) / n)``; the first key column selects the shard and
-the minimum tuple fills the other columns.  Like the shard registration it
-mirrors, the tuple ``(low, *mins)`` itself and keys beyond the last bound fall
-in no shard.
+the minimum tuple fills the other columns.  By design the tuple ``(low, *mins)``
+itself and keys beyond the last bound fall in no shard.
 """
 
 from __future__ import annotations
