@@ -10,7 +10,8 @@ through the window's length, so that equal groups are exactly the repeated windo
 2.  The second digit is the text that the cell's windows cover.  If another cell has the
     same one, all its windows repeat, and the cell is settled.
 3.  Cells that share an anchor but not the whole text are opened, one for each distinct
-    text, and the last digit, the whole window, decides for each of their suffixes.
+    text, into shorter stretches that go through the same pass, and those at last into
+    single suffixes, where the whole window decides.
 
 Groups are only counted, never gathered, so a passage that a third of all documents
 share costs no task more than its share.  Digits are compared by 64-bit fingerprints; two
@@ -35,8 +36,9 @@ ship_by_value(__name__)
 #: Tokens hashed at a time; longer texts are cut into overlapping pieces.
 SLICE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_CELL_SCHEMA = "doc_id long, first long, starts int, lead int, anchor long, cover long"
-_WINDOW_SCHEMA = "doc_id long, first long, alone boolean, anchor long, lead int, digit long"
+_CELL = "doc_id long, first long, starts int, lead int, anchor long, cover long"
+_PART = _CELL + ", home long, alone boolean"
+_CONTEXT = "doc_id long, home long, starts int, lead int, anchor long, alone boolean, piece binary"
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -80,13 +82,26 @@ class _WordCodes(dict):
         return code
 
 
-def byte_tokens(text: bytes, coder: Coder) -> np.ndarray:
-    return coder.bytes[np.frombuffer(text, np.uint8)]
+class Bytes:
+    """Texts as sequences of bytes."""
 
+    split = staticmethod(bytes)
+    join = staticmethod(bytes)
 
-def word_tokens(text: bytes, coder: Coder) -> np.ndarray:
-    words = text.split()
-    return np.fromiter(map(coder.words.__getitem__, words), np.uint64, len(words))
+    @staticmethod
+    def codes(tokens: bytes, coder: Coder) -> np.ndarray:
+        return coder.bytes[np.frombuffer(tokens, np.uint8)]
+
+
+class Words:
+    """Texts as sequences of words between ASCII white space."""
+
+    split = staticmethod(bytes.split)
+    join = staticmethod(b" ".join)
+
+    @staticmethod
+    def codes(tokens: list[bytes], coder: Coder) -> np.ndarray:
+        return np.fromiter(map(coder.words.__getitem__, tokens), np.uint64, len(tokens))
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -137,64 +152,95 @@ def _cut(coder: Coder, parts: list[tuple[int, int, int]], tokens: np.ndarray, wi
             "lead": lead.astype(np.int32), "anchor": grams[at].view(np.int64), "cover": cover.view(np.int64)}
 
 
-def _texts(batch: pa.RecordBatch, tokenise: Callable, coder: Coder) -> Iterator[tuple[int, np.ndarray]]:
-    for doc_id, text in zip(batch["doc_id"], batch["text"].cast(pa.large_binary()), strict=True):
-        yield doc_id.as_py(), tokenise(text.as_py() or b"", coder)
-
-
-def _cells(tokenise: Callable, window: int, gram: int) -> Callable:
+def _cells(unit: type, window: int, gram: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder()
         for batch in batches:
-            for parts, tokens in _slices(_texts(batch, tokenise, coder), window):
+            texts = ((i.as_py(), unit.codes(unit.split(t.as_py() or b""), coder))
+                     for i, t in zip(batch["doc_id"], batch["text"].cast(pa.large_binary()), strict=True))
+            for parts, tokens in _slices(texts, window):
                 yield pa.RecordBatch.from_pydict(_cut(coder, parts, tokens, window, gram))
     return run
 
 
-def _open(tokenise: Callable, window: int) -> Callable:
-    """Fingerprint each window of the cells that came with a text."""
+def _contexts(unit: type, window: int) -> Callable:
+    """Cut the text of each cell that came with a document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder()
         for batch in batches:
-            cells = batch["cells"].to_pylist()
-            for (doc_id, tokens), todo in zip(_texts(batch, tokenise, coder), cells, strict=True):
-                out = {k: [] for k in ("first", "alone", "anchor", "lead", "digit")}
-                for c in todo:
-                    piece = tokens[c["first"]:c["first"] + c["starts"] + window - 1]
-                    out["digit"].append(coder.runs(coder.sums(piece), window).view(np.int64))
-                    steps = np.arange(c["starts"])
-                    out["first"].append(c["first"] + steps)
-                    out["lead"].append((c["lead"] - steps).astype(np.int32))
-                    out["alone"].append(np.full(len(steps), c["alone"]))
-                    out["anchor"].append(np.full(len(steps), c["anchor"]))
-                arrays = {k: np.concatenate(v) for k, v in out.items()}
-                yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(arrays["first"]), doc_id)} | arrays)
+            rows = []
+            for doc_id, text, cells in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()), batch["cells"], strict=True):
+                tokens = unit.split(text.as_py() or b"")
+                rows.extend({"doc_id": doc_id, "home": c["first"], "starts": c["starts"], "lead": c["lead"], "anchor": c["anchor"], "alone": c["alone"],
+                             "piece": unit.join(tokens[c["first"]:c["first"] + c["starts"] + window - 1])} for c in cells.as_py())
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("doc_id", pa.int64()), ("home", pa.int64()), ("starts", pa.int32()), ("lead", pa.int32()), ("anchor", pa.int64()),
+                ("alone", pa.bool_()), ("piece", pa.binary())]))
+    return run
+
+
+def _open(unit: type, window: int, step: int) -> Callable:
+    """Cut opened cells into cells of at most ``step`` suffixes whose anchor is all text their windows share."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(SLICE)
+        for batch in batches:
+            columns = {k: batch[k].to_pylist() for k in ("home", "first", "starts", "lead")}
+            parts = []
+            for piece, home, first, starts, lead in zip(batch["piece"], *columns.values(), strict=True):
+                tokens = unit.codes(unit.split(piece.as_py()), coder)[first - home:first - home + starts + window - 1]
+                sums = coder.sums(tokens)
+                # stretches are aligned by their distance to the anchor, so that equal texts are cut alike
+                block = np.arange(lead // step, (lead - starts + 1) // step - 1, -1)
+                begin = np.maximum(lead - block * step - step + 1, 0)
+                end = np.minimum(lead - block * step, starts - 1)
+                shared = coder.of(sums, lead - block * step, window - step + 1)
+                whole = coder.of(sums, begin, end - begin + window) ^ _mix((begin - end + (lead - begin) * 65_537).astype(np.uint64))
+                parts.append((first + begin, end - begin + 1, lead - begin, shared ^ _mix(block.astype(np.uint64) + np.uint64(1)), whole))
+            first, starts, lead, shared, whole = (np.concatenate(x) for x in zip(*parts, strict=True))
+            of = np.repeat(np.arange(len(parts)), [len(x[0]) for x in parts])
+            anchor = _mix(batch["anchor"].to_numpy().view(np.uint64)[of] * np.uint64(3) + shared)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(of)), pa.array(first), pa.array(starts.astype(np.int32)), pa.array(lead.astype(np.int32)),
+                 pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), batch["home"].take(pa.array(of)), batch["alone"].take(pa.array(of))],
+                ["doc_id", "first", "starts", "lead", "anchor", "cover", "home", "alone"])
     return run
 
 
-def repeated_windows(docs: DataFrame, tokenise: Callable, window: int, gram: int) -> DataFrame:
+def _sort_out(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One pass over (doc_id, home, first, starts, lead, anchor, cover, alone).
+
+    Gives the cells whose windows all repeat, and one cell for each distinct text of those anchors where
+    some text stands alone.  Cells not ``alone`` are known to repeat and only serve to compare with.
+    """
+    kinds = stored(cells.groupBy("anchor", "cover").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "home", "first", "starts", "lead", "alone")).alias("one")), "repeat-kinds")
+    settled = cells.where("alone").join(kinds.where("copies > 1").select("anchor", "cover"), ["anchor", "cover"], "left_semi")
+    alone = (F.col("copies") == 1) & F.col("one.alone")
+    unsure = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("_kinds"), F.max(alone).alias("_some")).where("_kinds > 1 AND _some")
+    todo = kinds.join(stored(unsure.select("anchor"), "repeat-unsure"), "anchor").select(
+        "one.doc_id", "one.home", "one.first", "one.starts", "one.lead", "anchor", alone.alias("alone"))
+    return settled.select("doc_id", "first", (F.col("first") + F.col("starts") - 1).alias("last")), todo
+
+
+def repeated_windows(docs: DataFrame, unit: type, window: int, gram: int) -> DataFrame:
     """Stretches of window starts that repeat: doc_id, first, last (token positions from 0).
 
     A window repeats if its tokens also start anywhere else, in another text or the same one.
-    Windows never cross texts; null texts are empty.  ``gram`` is the anchor's length.
+    Windows never cross texts; null texts are empty.  ``gram`` is the first anchors' length.
     """
     texts = docs.select("doc_id", "text")
-    cells = texts.mapInArrow(_cells(tokenise, window, gram), _CELL_SCHEMA)
-    known = cells.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
-    cells = stored(cells.join(known, "anchor"), "repeat-cells")
-    kinds = stored(cells.groupBy("anchor", "cover").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first", "starts", "lead")).alias("one")), "repeat-kinds")
-    settled = cells.join(kinds.where("copies > 1").select("anchor", "cover"), ["anchor", "cover"], "left_semi")
-    unsure = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("_kinds"), F.min("copies").alias("_least")).where(
-        "_kinds > 1 AND _least = 1").select("anchor")
-    todo = kinds.join(unsure, "anchor").select("one.*", "anchor", (F.col("copies") == 1).alias("alone"))
-    todo = todo.groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "lead", "anchor", "alone")).alias("cells"))
-    windows = stored(texts.join(todo, "doc_id").mapInArrow(_open(tokenise, window), _WINDOW_SCHEMA), "repeat-windows")
-    key = ["anchor", "lead", "digit"]
-    again = windows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max("alone").alias("_alone")).where("_n > 1 AND _alone")
-    opened = windows.where("alone").join(again.select(*key), key, "left_semi")
-    return settled.select("doc_id", "first", (F.col("first") + F.col("starts") - 1).alias("last")).unionByName(
-        opened.select("doc_id", "first", F.col("first").alias("last")))
+    cells = texts.mapInArrow(_cells(unit, window, gram), _CELL)
+    known = stored(cells.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor"), "repeat-anchors")
+    cells = stored(cells.join(known, "anchor").withColumns({"home": F.col("first"), "alone": F.lit(True)}), "repeat-cells")
+    found, todo = _sort_out(cells)
+    wanted = todo.groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "lead", "anchor", "alone")).alias("cells"))
+    contexts = stored(texts.join(wanted, "doc_id").mapInArrow(_contexts(unit, window), _CONTEXT), "repeat-contexts")
+    opened = contexts.withColumn("first", F.col("home"))
+    coarse = window // 25
+    for step in (coarse, 1) if coarse > 1 else (1,):
+        more, todo = _sort_out(stored(opened.mapInArrow(_open(unit, window, step), _PART), "repeat-parts"))
+        found = found.unionByName(more)
+        opened = contexts.select("doc_id", "home", "piece").join(todo, ["doc_id", "home"])
+    return found
 
 
 def with_spans(docs: DataFrame, stretches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from keystride._shipping import ship_by_value
-from keystride.llm.repeats import covered, repeated_windows, with_spans, word_tokens
+from keystride.llm.repeats import Words, covered, repeated_windows, with_spans
 
 ship_by_value(__name__)
 
@@ -40,7 +40,7 @@ def drop_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, out.values())], ["doc_id", *out])
 
     gram = max(1, min(ANCHOR_WORDS, window // 2))
-    return with_spans(docs, repeated_windows(docs, word_tokens, window, gram)).mapInArrow(
+    return with_spans(docs, repeated_windows(docs, Words, window, gram)).mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from keystride._shipping import ship_by_value
-from keystride.llm.repeats import byte_tokens, covered, repeated_windows, with_spans
+from keystride.llm.repeats import Bytes, covered, repeated_windows, with_spans
 
 ship_by_value(__name__)
 
@@ -40,7 +40,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFram
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, out.values())], ["doc_id", *out])
 
     gram = max(1, min(ANCHOR_BYTES, window // 2))
-    return with_spans(docs, repeated_windows(docs, byte_tokens, window, gram)).mapInArrow(
+    return with_spans(docs, repeated_windows(docs, Bytes, window, gram)).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
