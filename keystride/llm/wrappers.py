@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride._shipping import ship_by_value
+from keystride.llm._tables import stored
 from keystride.llm.urls import host_and_path
 
 ship_by_value(__name__)
@@ -196,7 +197,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrapper.  Broken markup is read as far as it goes; unclosed elements end with the page.
     """
     placed = pages.select("page_id", "url", host_and_path(F.col("url"))[0].alias("host"), "html")
-    wrappers = learn_wrappers(placed).withColumnRenamed("host", "_host")
+    # written first, so that their size decides how they are joined and a busy host can be split
+    wrappers = stored(learn_wrappers(placed).withColumnRenamed("host", "_host"), "wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates: dict[str, frozenset] = {}
