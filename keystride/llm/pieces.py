@@ -27,8 +27,8 @@ ship_by_value(__name__)
 MODEL_FILE = "piece_bpe_32k.model"
 #: What an unknown character costs below the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Bytes of text a task encodes at a time, and words it remembers.
-BATCH_BYTES, REMEMBERED = 8 << 20, 400_000
+#: Bytes of text a task encodes at a time, words it splits side by side, and words it remembers.
+BATCH_BYTES, TOGETHER, REMEMBERED = 2 << 20, 16_384, 300_000
 _MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -174,8 +174,9 @@ class Pieces:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in set().union(*split) if w not in self.known]
-        if new:
-            self.known.update(zip(new, self.split([b" " + w for w in new]), strict=True))
+        for at in range(0, len(new), TOGETHER):
+            some = new[at:at + TOGETHER]
+            self.known.update(zip(some, self.split([b" " + w for w in some]), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
