@@ -35,7 +35,8 @@ def split_json_array(text: str | None) -> list[str] | None:
     if text is None:
         return None
     try:
-        parsed = json.loads(text, parse_constant=_reject_constant)
+        # numbers stay text: their length has no limit
+        parsed = json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
     except ValueError:
         return None
     if not isinstance(parsed, list):

@@ -23,6 +23,7 @@ Assumptions: one writer per job and a workset that does not change during a run.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -196,19 +197,29 @@ def _chunk_log_rows(summary: DataFrame, keys: Sequence[str], offsets: DataFrame,
                     _ntz(logged).alias("logged_ts")))
 
 
-def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = (), chunks_per_partition: int = 1) -> None:
+def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = (), chunks_per_partition: int = 1,
+                 offsets: DataFrame | None = None) -> None:
     """Write handler output partitioned by ``(job_id, chunk_no)``, or by blocks of
     ``chunks_per_partition`` consecutive chunks (``chunk_block``), with dynamic partition
     overwrite: rewriting a chunk (with the rest of its block) replaces exactly its rows.
     Blocks keep the number of folders and files bounded when chunks are small.  Rows
-    are range-partitioned on the chunk first so each partition lands in few files."""
+    are range-partitioned on the chunk first so each partition lands in few files.
+    ``offsets`` (``job_id, iteration_offset``) turns the run's chunk numbers into the
+    log's iteration numbers.  A block is named by its first iteration and counted from
+    where the run resumed, so it never holds chunks of two runs, and a run that repeats
+    chunks after a crash writes the same blocks again."""
+    if offsets is None:
+        out = out.withColumn("iteration_offset", F.lit(0).cast("bigint"))
+    else:
+        out = out.join(offsets, "job_id")
     order = ["job_id", "chunk_no", *[k for k in keys if k in out.columns]]
     if chunks_per_partition > 1:
-        out = out.withColumn("chunk_block", F.floor((F.col("chunk_no") - 1) / F.lit(chunks_per_partition))
-                             .cast("bigint") + 1)
+        behind = F.pmod(F.col("chunk_no") - 1, F.lit(chunks_per_partition))
+        out = out.withColumn("chunk_block", (F.col("chunk_no") - behind + F.col("iteration_offset")).cast("bigint"))
         parts = ["job_id", "chunk_block"]
     else:
         parts = ["job_id", "chunk_no"]
+    out = out.withColumn("chunk_no", (F.col("chunk_no") + F.col("iteration_offset")).cast("bigint")).drop("iteration_offset")
     writer = out.repartitionByRange(*[F.col(c) for c in order]).write.partitionBy(*parts)
     if _exists(out.sparkSession, target_path):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target_path)
@@ -278,7 +289,7 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
             else:
                 source = chunked
             out = handler(source.where(F.col("chunk_no").between(lo, hi)))
-            write_chunks(out, target_path, keys, chunks_per_partition)
+            write_chunks(out, target_path, keys, chunks_per_partition, iteration_offsets)
         wave_summary = summary.where(F.col("chunk_no").between(lo, hi))
         append_log(_chunk_log_rows(wave_summary, keys, iteration_offsets, pid, wave_started, fetched, _now()),
                    log_path)
@@ -333,14 +344,15 @@ def crawl_table(work: DataFrame, job: CrawlJob, log_path: str, target_path: str
 def _parse_tuple(spark: SparkSession, text: str | None, key_types: Sequence[str]):
     if text is None:
         return None
-    import json
     try:
-        values = json.loads(text)
+        # numbers stay text until they are cast, so long decimals keep every digit
+        values = json.loads(text, parse_int=str, parse_float=str)
     except ValueError:
         return None
     if not isinstance(values, list):
         return None
-    return tuple(values[:len(key_types)])
+    typed = [F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(values, key_types, strict=False))]
+    return tuple(spark.range(1).select(*typed).first())
 
 
 def _tuple_ge(a: Sequence[Any], b: Sequence[Any]) -> bool:

@@ -72,3 +72,9 @@ def test_ordered_collect_is_the_inverse_of_array_rows(spark):
     df = spark.createDataFrame([(1, 2, 20), (1, 1, None), (1, 3, 30), (2, 1, 5)], "g long, o long, v long")
     got = {r.g: (r.n, r.payloads) for r in A.ordered_collect(df, "v", ["o"], ["g"]).collect()}
     assert got == {1: (3, "[null,20,30]"), 2: (1, "[5]")}
+
+
+def test_numbers_of_any_length_keep_their_array():
+    from keystride.functions.arrays import split_json_array
+    long = "9" * 5_000
+    assert split_json_array(f"[1, {long}, 2.50]") == ["1", long, "2.50"]

@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from keystride.jobs._common import product_handler
+from keystride.plans import crawl
 from keystride.plans.crawl import CrawlJob, crawl_table, write_chunks
 from keystride.sources.tables import read_log
 
@@ -46,6 +48,37 @@ def test_stopped_crawl_resumes_to_the_same_result(spark):
     assert ta == expected
 
 
+class Stop(Exception):
+    """Raised in place of a crash."""
+
+
+@pytest.mark.parametrize(("block", "key_type"), [(4, "timestamp_ntz"), (1, "bigint"), (4, "string")])
+def test_crash_between_sink_and_log_loses_and_repeats_nothing(spark, monkeypatch, block, key_type):
+    day = F.date_add(F.lit("2026-01-01").cast("date"), F.col("id").cast("int"))
+    value = day if key_type in ("date", "timestamp_ntz") else F.lpad(F.col("id").cast("string"), 3, "0") if key_type == "string" else F.col("id")
+    work = spark.range(20).select(value.cast(key_type).alias("k"))
+    job, (log, target) = CrawlJob(3, ("k",), 2), _paths(spark)
+
+    def handler(chunk):
+        return chunk.select("job_id", "chunk_no", "k")
+
+    append, calls = crawl.append_log, []
+
+    def fail_second(rows, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise Stop
+        append(rows, path)
+
+    monkeypatch.setattr(crawl, "append_log", fail_second)
+    with pytest.raises(Stop):
+        crawl_table(work, job, log, target, handler, chunks_per_wave=4, chunks_per_partition=block)
+    assert read_log(spark, log).count() == 4
+    assert crawl_table(work, job, log, target, handler, chunks_per_wave=4, chunks_per_partition=block).finished
+    assert [r.k for r in spark.read.parquet(target).orderBy("k").select("k").collect()] == [r.k for r in work.orderBy("k").collect()]
+    assert sorted(r.iteration_num for r in read_log(spark, log).collect()) == list(range(1, 11))
+
+
 def product_handler_keys(chunk):
     return chunk.select("job_id", "chunk_no", "k1", "k2", (F.col("k1") * F.col("k2")).alias("product"))
 
