@@ -137,6 +137,15 @@ def json_tuple_string(text: Column, index: int) -> Column:
     return F.when(F.schema_of_variant(e) == "STRING", F.try_variant_get(e, "$", "string"))
 
 
+def json_tuple_value(text: Column, index: int, key_type: str) -> Column:
+    """Element ``index`` as a key column's type, NULL when it is no value of that type."""
+    if key_type.upper() in _INTEGER_TYPES:
+        return json_tuple_bigint(text, index).try_cast(key_type)
+    if key_type == "string":
+        return json_tuple_string(text, index)
+    return F.try_variant_get(F.try_parse_json(text), f"$[{index}]", "string").try_cast(key_type)
+
+
 def key_tuple_json(*cols: Any) -> Column:
     """Encode key columns as a compact positional JSON array, NULL as ``null``."""
     parts = [(F.col(c) if isinstance(c, str) else c).cast("variant") for c in cols]

@@ -95,3 +95,23 @@ def rank_distinct_keys(df: DataFrame, keys: Sequence[str], by: Sequence[str] = (
     out = ranked.join(first, cond)
     return out.withColumn("key_rank", F.col("key_rank") - F.col("_first") + 1).drop(
         "_first", *[f"_by{i}" for i in range(len(by))])
+
+
+def rank_with_bounds(keyed: DataFrame, bounds: DataFrame, keys: Sequence[str],
+                     partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rank distinct keys and count the keys at or below each bound, in one sort.
+
+    ``keyed`` holds each key once and no NULL key.  ``bounds`` has key tuples in columns of
+    the same names and types, and a flag ``nulls_high``: whether a NULL component lies above
+    every value (else below).  Returns ``keyed`` with ``key_rank`` (from 1) and ``bounds``
+    with ``keys_upto``.  The cost grows with keys plus bounds, never with their product."""
+    sides = [f"_side{i}" for i in range(len(keys))]
+    rows = keyed.select("*", F.lit(1).alias("_key"), *[F.lit(1).alias(s) for s in sides])
+    marks = bounds.select("*", F.lit(0).alias("_key"), *[
+        F.when(F.col(k).isNotNull(), 1).when(F.col("nulls_high"), 2).otherwise(0).alias(s)
+        for s, k in zip(sides, keys, strict=True)])
+    # a bound weighs nothing and comes behind an equal key
+    order = [F.col(c) for pair in zip(sides, keys, strict=True) for c in pair] + [F.col("_key").desc()]
+    ranked = with_weighted_rank(rows.unionByName(marks, allowMissingColumns=True), order, "_key", "_rank", partitions)
+    return (ranked.where("_key = 1").select(*keyed.columns, F.col("_rank").alias("key_rank")),
+            ranked.where("_key = 0").select(*bounds.columns, (F.col("_rank") - 1).alias("keys_upto")))

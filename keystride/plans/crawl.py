@@ -34,14 +34,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.functions.tuples import (
-    json_tuple_bigint, json_tuple_order_key, key_range_condition, key_tuple_json, tuple_gt, tuple_lt,
+    json_tuple_order_key, json_tuple_value, key_range_condition, key_tuple_json,
 )
 from keystride.operators.keys import chunk_summary, label_rows
-from keystride.operators.ranking import rank_distinct_keys
+from keystride.operators.ranking import rank_with_bounds
+from keystride.session import materialize, new_run_dir
 from keystride.sources.tables import LOG_COLUMNS, append_log, read_log
 
-MAX_BROADCAST_RANGES = 10_000
-RANGE_BUCKETS = 4096
+#: Ranks per block when keys are joined to the ranges that hold them.
+RANK_BLOCK = 16_384
+#: Chunks of every job committed at a time, unless the caller says otherwise.
+CHUNKS_PER_WAVE = 4096
 
 
 @dataclass(frozen=True)
@@ -85,10 +88,6 @@ def _ntz(value: _dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def _bound_cols(prefix: str, keys: Sequence[str]) -> list[str]:
-    return [f"{prefix}_{i}" for i in range(len(keys))]
-
-
 def ranges_frame(spark: SparkSession, jobs: Sequence[CrawlJob], key_types: Sequence[str]) -> DataFrame:
     """A DataFrame of job ranges: ``job_id, chunk_size, start_i, end_i, has_start, has_end``."""
     keys = jobs[0].keys
@@ -106,55 +105,44 @@ def ranges_frame(spark: SparkSession, jobs: Sequence[CrawlJob], key_types: Seque
     return spark.createDataFrame(rows, ", ".join(fields))
 
 
-def _range_condition(keys: Sequence[str], r: DataFrame, arity_start: int | None = None) -> Column:
-    kc = [F.col(k) for k in keys]
-    starts = [r[c] for c in _bound_cols("start", keys)]
-    ends = [r[c] for c in _bound_cols("end", keys)]
-    return ((~r["has_start"] | tuple_gt(kc, starts)) & (~r["has_end"] | tuple_lt(kc, ends, or_equal=True)))
-
-
-def assign_ranges(keys_df: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair each key row with every job range ``(start, end]`` holding it.
-
-    Registries are small, so the ranges are broadcast after a size check.  Past
-    the limit the join is bucketed on the first key column: each range is
-    exploded over the buckets it touches and joined on the bucket number."""
-    n_ranges = ranges.count()
-    if n_ranges <= MAX_BROADCAST_RANGES:
-        r = F.broadcast(ranges)
-        return keys_df.join(r, _range_condition(keys, r), "inner")
-    first = keys[0]
-    lo, hi = keys_df.agg(F.min(first), F.max(first)).first()
-    if lo is None:
-        return keys_df.join(ranges, F.lit(False), "inner")
-    width = max(1, (int(hi) - int(lo)) // RANGE_BUCKETS + 1)
+def range_ends(ranges: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Two rows per range, its ``start`` and its ``end``, as bounds for
+    :func:`keystride.operators.ranking.rank_with_bounds`.  Open ends lie outside all keys; a
+    key equal to a bound up to the bound's NULL component is in no range."""
+    def side(name: str, nulls_high: Column) -> DataFrame:
+        return ranges.select(*keep, F.lit(name).alias("side"), nulls_high.alias("nulls_high"),
+                             *[F.col(f"{name}_{i}").alias(k) for i, k in enumerate(keys)])
+    return side("start", F.col("has_start")).unionAll(side("end", ~F.col("has_end")))
 
-    def bucket(c: Column) -> Column:
-        return F.floor((F.least(F.greatest(c, F.lit(lo)), F.lit(hi)) - F.lit(lo)) / F.lit(width)).cast("bigint")
 
-    b_lo = F.when(F.col("has_start") & F.col("start_0").isNotNull(), bucket(F.col("start_0"))).otherwise(F.lit(0))
-    b_hi = F.when(F.col("has_end") & F.col("end_0").isNotNull(), bucket(F.col("end_0"))).otherwise(
-        F.lit((int(hi) - int(lo)) // width))
-    exploded = ranges.withColumn("_bucket", F.explode(F.sequence(b_lo, F.greatest(b_lo, b_hi))))
-    keyed = keys_df.withColumn("_bucket", bucket(F.col(first)))
-    joined = keyed.join(exploded, (keyed["_bucket"] == exploded["_bucket"]) & _range_condition(keys, exploded))
-    return joined.drop("_bucket")
+def keys_upto(side: str) -> Column:
+    """Aggregate over ranked bounds: the number of keys at or below the bound called ``side``."""
+    return F.max(F.when(F.col("side") == side, F.col("keys_upto")))
 
 
 def plan_chunks(work: DataFrame, ranges: DataFrame, keys: Sequence[str],
                 partitions: int | None = None) -> DataFrame:
     """Distinct keys of ``work`` per job range, ranked within the job and numbered
     into chunks of the job's ``chunk_size``.  Columns: ``job_id, keys..., row_count,
-    key_rank, chunk_no``."""
+    key_rank, chunk_no``.
+
+    Keys are ranked once for all jobs.  A range is then an interval of ranks, and keys meet
+    the ranges that hold them in an equi-join on blocks of ranks, whatever the keys' types."""
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    counted = work.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    paired = assign_ranges(counted, ranges, keys).select("job_id", *keys, "_rows")
-    ranked = rank_distinct_keys(paired, keys, by=["job_id"], partitions=partitions, counted="_rows")
-    sizes = F.broadcast(ranges.select("job_id", "chunk_size"))
-    out = ranked.join(sizes, "job_id")
-    return (out.withColumn("chunk_no", F.floor((F.col("key_rank") - 1) / F.col("chunk_size")).cast("bigint") + 1)
+    counted = work.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    ranked, ends = rank_with_bounds(counted, range_ends(ranges, keys, ["job_id", "chunk_size"]), keys, partitions)
+    spans = ends.groupBy("job_id", "chunk_size").agg(
+        keys_upto("start").alias("_behind"), keys_upto("end").alias("_to")).where("_behind < _to")
+
+    def block(rank: Column) -> Column:
+        return F.floor((rank - 1) / F.lit(RANK_BLOCK)).cast("bigint")
+
+    spans = spans.withColumn("_block", F.explode(F.sequence(block(F.col("_behind") + 1), block(F.col("_to")))))
+    placed = ranked.withColumn("_block", block(F.col("key_rank"))).join(spans, "_block").where(
+        "key_rank > _behind AND key_rank <= _to").withColumn("key_rank", F.col("key_rank") - F.col("_behind"))
+    return (placed.withColumn("chunk_no", F.floor((F.col("key_rank") - 1) / F.col("chunk_size")).cast("bigint") + 1)
             .select("job_id", *keys, "row_count", "key_rank", "chunk_no"))
 
 
@@ -187,7 +175,7 @@ def resume_frame(jobs: DataFrame, log: DataFrame) -> DataFrame:
 def _chunk_log_rows(summary: DataFrame, keys: Sequence[str], offsets: DataFrame, process_id: int,
                     started: _dt.datetime, fetched: _dt.datetime, logged: _dt.datetime) -> DataFrame:
     it = F.col("chunk_no") + F.col("iteration_offset")
-    return (summary.join(F.broadcast(offsets), "job_id")
+    return (summary.join(offsets, "job_id")
             .select("job_id", it.alias("iteration_num"),
                     F.when(it > 1, it - 1).cast("bigint").alias("resume_iteration_num"),
                     key_tuple_json(*[F.col(f"last_{k}") for k in keys]).alias("chunk_last_tuple"),
@@ -197,13 +185,14 @@ def _chunk_log_rows(summary: DataFrame, keys: Sequence[str], offsets: DataFrame,
                     _ntz(logged).alias("logged_ts")))
 
 
-def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = (), chunks_per_partition: int = 1,
+def write_chunks(out: DataFrame, target_path: str, chunks_per_partition: int = 1,
                  offsets: DataFrame | None = None) -> None:
     """Write handler output partitioned by ``(job_id, chunk_no)``, or by blocks of
     ``chunks_per_partition`` consecutive chunks (``chunk_block``), with dynamic partition
     overwrite: rewriting a chunk (with the rest of its block) replaces exactly its rows.
     Blocks keep the number of folders and files bounded when chunks are small.  Rows
-    are range-partitioned on the chunk first so each partition lands in few files.
+    of a partition are brought together first, so it lands in few files; adaptive execution
+    splits the large ones.
     ``offsets`` (``job_id, iteration_offset``) turns the run's chunk numbers into the
     log's iteration numbers.  A block is named by its first iteration and counted from
     where the run resumed, so it never holds chunks of two runs, and a run that repeats
@@ -212,7 +201,6 @@ def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = (), chu
         out = out.withColumn("iteration_offset", F.lit(0).cast("bigint"))
     else:
         out = out.join(offsets, "job_id")
-    order = ["job_id", "chunk_no", *[k for k in keys if k in out.columns]]
     if chunks_per_partition > 1:
         behind = F.pmod(F.col("chunk_no") - 1, F.lit(chunks_per_partition))
         out = out.withColumn("chunk_block", (F.col("chunk_no") - behind + F.col("iteration_offset")).cast("bigint"))
@@ -220,7 +208,7 @@ def write_chunks(out: DataFrame, target_path: str, keys: Sequence[str] = (), chu
     else:
         parts = ["job_id", "chunk_no"]
     out = out.withColumn("chunk_no", (F.col("chunk_no") + F.col("iteration_offset")).cast("bigint")).drop("iteration_offset")
-    writer = out.repartitionByRange(*[F.col(c) for c in order]).write.partitionBy(*parts)
+    writer = out.hint("rebalance", *parts).write.partitionBy(*parts)
     if _exists(out.sparkSession, target_path):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target_path)
     else:
@@ -251,14 +239,22 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
     chunk's distinct keys (``handler_input="keys"``: ``job_id, keys, row_count,
     chunk_no``) or its workset rows labelled with ``job_id`` and ``chunk_no``
     (``"rows"``), and must return rows keeping ``job_id`` and ``chunk_no``.
+    A wave is ``chunks_per_wave`` chunks of every job (default :data:`CHUNKS_PER_WAVE`).
     With ``chunks_per_partition > 1`` the sink is partitioned by blocks of chunks and
     waves are rounded up to whole blocks, so every block is written by one wave.
     """
     spark = work.sparkSession
     pid = process_id if process_id is not None else new_process_id()
     started = _now()
-    chunked = plan_chunks(work, ranges, keys, partitions)
-    summary = chunk_summary(chunked, keys, by=["job_id"])
+    step = chunks_per_wave or CHUNKS_PER_WAVE
+    step = -(-step // chunks_per_partition) * chunks_per_partition
+    # the numbered keys are stored by wave, so each wave reads only its own
+    chunked = plan_chunks(work, ranges, keys, partitions).withColumn(
+        "wave", F.floor((F.col("chunk_no") - 1) / F.lit(step)).cast("bigint"))
+    keys_path = new_run_dir(spark, "crawl-keys")
+    chunked.write.partitionBy("wave").parquet(keys_path)
+    chunked = spark.read.schema(chunked.schema).parquet(keys_path)
+    summary = materialize(chunk_summary(chunked, keys, by=["job_id"]))
     fetched = _now()
     if iteration_offsets is None:
         iteration_offsets = ranges.select("job_id", F.lit(0).cast("bigint").alias("iteration_offset"))
@@ -273,9 +269,6 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
         if first.take(1):
             append_log(first, log_path)
     total = summary.agg(F.max("chunk_no")).first()[0] or 0
-    step = chunks_per_wave or max(total, 1)
-    if chunks_per_partition > 1:
-        step = -(-step // chunks_per_partition) * chunks_per_partition
     done_to = 0
     waves = 0
     while done_to < total:
@@ -284,12 +277,11 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
         lo, hi = done_to + 1, min(done_to + step, total)
         wave_started = _now()
         if handler is not None and target_path is not None:
+            source = chunked.where(F.col("wave") == waves).drop("wave")
             if handler_input == "rows":
-                source = label_rows(work, chunked.select("job_id", *keys, "chunk_no"), keys, by=["job_id"])
-            else:
-                source = chunked
-            out = handler(source.where(F.col("chunk_no").between(lo, hi)))
-            write_chunks(out, target_path, keys, chunks_per_partition, iteration_offsets)
+                source = label_rows(work, source.select("job_id", *keys, "chunk_no"), keys, by=["job_id"])
+            out = handler(source)
+            write_chunks(out, target_path, chunks_per_partition, iteration_offsets)
         wave_summary = summary.where(F.col("chunk_no").between(lo, hi))
         append_log(_chunk_log_rows(wave_summary, keys, iteration_offsets, pid, wave_started, fetched, _now()),
                    log_path)
@@ -298,7 +290,7 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
         if throttle_secs and done_to < total:
             time.sleep(throttle_secs)
     committed = (summary.where(F.col("chunk_no") <= done_to)
-                 .join(F.broadcast(iteration_offsets), "job_id")
+                 .join(iteration_offsets, "job_id")
                  .withColumn("iteration_num", F.col("chunk_no") + F.col("iteration_offset"))
                  .drop("iteration_offset"))
     return CrawlResult(chunks=committed, finished=done_to >= total, waves=waves)
@@ -365,24 +357,38 @@ def sink_table(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.parquet(target_path)
 
 
-def resume_ranges(jobs: DataFrame, log: DataFrame, keys: Sequence[str]):
+def resume_ranges(jobs: DataFrame, log: DataFrame, key_types: Sequence[str]):
     """Remaining range, iteration offset and first log row of every job.
 
-    ``jobs`` are registry rows whose bounds are integer tuples of the key's length
+    ``jobs`` are registry rows whose bounds are tuples of values of ``key_types``
     (see :func:`keystride.plans.registry.runnable_jobs`).  Returns ``(ranges,
     offsets, start_tuples)`` for :func:`run_crawl`: work starts strictly above
     the resume tuple (the greater of the start bound and the last checkpoint),
     numbering continues from the log, and a job with no log rows but a start
     bound logs that bound as iteration 1 first."""
     res = resume_frame(jobs, log)
-    n = len(keys)
     cols = [F.col("job_id"), F.col("chunk_min").alias("chunk_size"),
             F.col("resume_tuple").isNotNull().alias("has_start"),
             F.col("boundary_end_tuple").isNotNull().alias("has_end")]
-    cols += [json_tuple_bigint(F.col("resume_tuple"), i).alias(f"start_{i}") for i in range(n)]
-    cols += [json_tuple_bigint(F.col("boundary_end_tuple"), i).alias(f"end_{i}") for i in range(n)]
+    cols += [json_tuple_value(F.col("resume_tuple"), i, t).alias(f"start_{i}") for i, t in enumerate(key_types)]
+    cols += [json_tuple_value(F.col("boundary_end_tuple"), i, t).alias(f"end_{i}") for i, t in enumerate(key_types)]
     ranges = res.select(*cols)
     offsets = res.select("job_id", (F.col("next_iteration_num") - 1).cast("bigint").alias("iteration_offset"))
     starts = res.where(F.col("resume_iteration_num").isNull() & F.col("boundary_start_tuple").isNotNull()).select(
         "job_id", F.to_json(F.try_parse_json(F.col("boundary_start_tuple"))).alias("chunk_last_tuple"))
     return ranges, offsets, starts
+
+
+def crawl_registered(work: DataFrame, jobs: DataFrame, keys: Sequence[str], log_path: str, target_path: str | None = None,
+                     handler: Callable[[DataFrame], DataFrame] | None = None, **options: Any) -> CrawlResult:
+    """Continue registered jobs over ``work`` from their checkpoints, all in one crawl.
+
+    ``jobs`` are the registry rows to run (see :mod:`keystride.plans.registry`).  Between waves the
+    crawl rests for the longest ``throttle_secs`` among them.  ``options`` go to :func:`run_crawl`."""
+    key_types = [dict(work.dtypes)[k] for k in keys]
+    jobs = materialize(jobs)
+    # the log grows during the crawl, so what it says now is kept
+    ranges, offsets, starts = map(materialize, resume_ranges(jobs, read_log(work.sparkSession, log_path), key_types))
+    options.setdefault("throttle_secs", jobs.agg(F.max("throttle_secs")).first()[0])
+    return run_crawl(work, ranges, keys, log_path, target_path, handler, start_tuples=starts,
+                     iteration_offsets=offsets, **options)

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystride.functions.tuples import json_tuple_length, json_tuple_order_key
-from keystride.plans.reports import is_shard_job
+from keystride.functions.tuples import json_tuple_length, json_tuple_order_key, json_tuple_value
+from keystride.plans.reports import SHARD_MARK, is_shard_job
 
 CHUNK_MODES = ("limit", "range")
 
@@ -45,21 +45,29 @@ def validate_jobs(jobs: DataFrame, workset_columns: Mapping[str, Sequence[str]])
     return jobs.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
 
 
-def two_integer_bound(text: Column) -> Column:
-    """True when a bound is NULL or a two-element array of JSON integers."""
-    from keystride.functions.tuples import json_tuple_bigint
-    return text.isNull() | ((json_tuple_length(text) == 2) & json_tuple_bigint(text, 0).isNotNull()
-                            & json_tuple_bigint(text, 1).isNotNull())
+def typed_bound(text: Column, key_types: Sequence[str]) -> Column:
+    """True when a bound is NULL or an array with one value of each key's type."""
+    fits = json_tuple_length(text) == len(key_types)
+    for i, t in enumerate(key_types):
+        fits = fits & json_tuple_value(text, i, t).isNotNull()
+    return text.isNull() | fits
 
 
-def runnable_jobs(jobs: DataFrame, workset: str, keys: Sequence[str]) -> DataFrame:
+def runnable_jobs(jobs: DataFrame, workset: str, keys: Sequence[str], key_types: Sequence[str] | None = None) -> DataFrame:
     """Jobs a crawl over ``workset`` with ``keys`` can run: exact key list, chunk size at
-    least 1 and bounds that are NULL or integer tuples of the key's length."""
+    least 1 and bounds that are NULL or tuples of the keys' types (default: integers)."""
     key_array = F.array(*[F.lit(k) for k in keys])
+    types = key_types or ["bigint"] * len(keys)
     return jobs.where((F.col("workset_table") == workset) & (F.col("ordinal_columns") == key_array)
                       & (F.col("chunk_min") >= 1)
-                      & two_integer_bound(F.col("boundary_start_tuple"))
-                      & two_integer_bound(F.col("boundary_end_tuple")))
+                      & typed_bound(F.col("boundary_start_tuple"), types)
+                      & typed_bound(F.col("boundary_end_tuple"), types))
+
+
+def named_jobs(jobs: DataFrame, name: str) -> DataFrame:
+    """The job called ``name``, or all shard jobs registered under that title."""
+    title = F.substring_index(F.col("job_name"), SHARD_MARK, 1)
+    return jobs.where((F.col("job_name") == name) | (is_shard_job(F.col("job_name")) & (title == name)))
 
 
 def shard_job_ids(jobs: DataFrame) -> DataFrame:

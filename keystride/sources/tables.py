@@ -63,8 +63,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def append_log(log_rows: DataFrame, log_path: str) -> None:
-    """Append checkpoint rows to a log partitioned by job, so per-job reads prune."""
-    (log_rows.select(*LOG_COLUMNS).repartition("job_id")
+    """Append checkpoint rows to a log partitioned by job, so per-job reads prune.  Ranges of
+    iterations go to different tasks, so the log of one large job is written in parallel."""
+    (log_rows.select(*LOG_COLUMNS).repartitionByRange("job_id", "iteration_num")
      .write.mode("append").partitionBy("job_id").parquet(log_path))
 
 

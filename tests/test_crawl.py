@@ -3,13 +3,15 @@
 import datetime as dt
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from keystride.jobs._common import product_handler
 from keystride.plans import crawl
-from keystride.plans.crawl import CrawlJob, crawl_table, write_chunks
+from keystride.plans.crawl import CrawlJob, crawl_registered, crawl_table, write_chunks
+from keystride.plans.registry import named_jobs, runnable_jobs
 from keystride.sources.tables import read_log
 
 
@@ -33,7 +35,8 @@ def test_stopped_crawl_resumes_to_the_same_result(spark):
     stopped = crawl_table(work, job, log_b, target_b, product_handler_keys, deadline=past)
     assert not stopped.finished and stopped.chunks.count() == 0
     part = crawl_table(work, job, log_b, target_b, product_handler_keys, chunks_per_wave=3,
-                       deadline=dt.datetime.now() + dt.timedelta(seconds=0.5))
+                       deadline=_after(2))
+    assert part.waves == 2 and not part.finished
     rest = crawl_table(work, job, log_b, target_b, product_handler_keys, chunks_per_wave=3)
     assert rest.finished
     a = sorted((r.iteration_num, r.chunk_last_tuple) for r in read_log(spark, log_a).collect())
@@ -48,6 +51,17 @@ def test_stopped_crawl_resumes_to_the_same_result(spark):
     assert ta == expected
 
 
+def _after(waves):
+    """A deadline that lets this many waves start."""
+    checks = iter(range(99))
+
+    class Deadline(dt.datetime):
+        def __le__(self, now):
+            return next(checks) >= waves
+
+    return Deadline(2026, 1, 1)
+
+
 class Stop(Exception):
     """Raised in place of a crash."""
 
@@ -90,7 +104,7 @@ def test_rewriting_chunks_leaves_the_sink_unchanged(spark):
     before = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     again = spark.read.parquet(target).where(F.col("chunk_no").isin(2, 5)).select(
         "job_id", "chunk_no", "k1", "k2", "product").toPandas()
-    write_chunks(spark.createDataFrame(again), target, ["k1", "k2"])
+    write_chunks(spark.createDataFrame(again), target)
     after = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert before == after
 
@@ -117,22 +131,49 @@ def test_block_partitions_rewrite_idempotently(spark):
     assert files.select("chunk_block").distinct().count() == 5  # 20 chunks in blocks of four
     before = sorted(tuple(r) for r in files.select("chunk_no", "k1", "k2", "product").collect())
     assert len(before) == 60 and {c for c, *_ in before} == set(range(1, 21))
-    again = files.where(F.col("chunk_block") == 2).select("job_id", "chunk_no", "k1", "k2", "product").toPandas()
-    write_chunks(spark.createDataFrame(again), target, ["k1", "k2"], chunks_per_partition=4)
+    again = files.where(F.col("chunk_block") == 5).select("job_id", "chunk_no", "k1", "k2", "product").toPandas()
+    write_chunks(spark.createDataFrame(again), target, chunks_per_partition=4)
     after = sorted(tuple(r) for r in spark.read.parquet(target).select("chunk_no", "k1", "k2", "product").collect())
     assert before == after
 
 
-def test_bucketed_range_join_equals_broadcast(spark, monkeypatch):
-    from keystride.plans import crawl as C
-    keys = spark.createDataFrame([(k1, k2) for k1 in range(0, 50) for k2 in range(3)], "k1 long, k2 long")
-    jobs = [CrawlJob(1, ("k1", "k2"), 5, (3, 1), (20, 0)), CrawlJob(2, ("k1", "k2"), 5, None, (7, 2)),
-            CrawlJob(3, ("k1", "k2"), 5, (40, 2), None), CrawlJob(4, ("k1", "k2"), 5)]
-    ranges = C.ranges_frame(spark, jobs, ["bigint", "bigint"])
-    direct = sorted(tuple(r) for r in C.assign_ranges(keys, ranges, ["k1", "k2"]).select("job_id", "k1", "k2").collect())
-    monkeypatch.setattr(C, "MAX_BROADCAST_RANGES", 0)
-    monkeypatch.setattr(C, "RANGE_BUCKETS", 6)
-    bucketed = sorted(tuple(r) for r in C.assign_ranges(keys, ranges, ["k1", "k2"]).select("job_id", "k1", "k2").collect())
-    assert direct == bucketed
-    assert len([r for r in direct if r[0] == 4]) == 150
+def test_ranges_of_ranks_hold_the_keys_between_their_bounds(spark, monkeypatch):
+    monkeypatch.setattr(crawl, "RANK_BLOCK", 7)
+    keys = [(k1, k2) for k1 in range(50) for k2 in range(3)]
+    spans = {1: ((3, 1), (20, 0)), 2: (None, (7, 2)), 3: ((40, 2), None), 4: (None, None), 5: ((9, None), (12, None)),
+             6: ((20, 0), (3, 1)), 7: ((-5, 0), (99, 0)), 8: ((3, 1), (20, 0))}
+    jobs = [CrawlJob(i, ("k1", "k2"), 5, *span) for i, span in spans.items()]
+    ranges = crawl.ranges_frame(spark, jobs, ["bigint", "bigint"])
+    got = crawl.plan_chunks(spark.createDataFrame(keys * 2, "k1 long, k2 long"), ranges, ("k1", "k2"))
+    expected = set()
+    for i, (start, end) in spans.items():
+        inside = [k for k in keys if (start is None or k > start) and (end is None or k <= end)] if i != 5 else [
+            k for k in keys if 9 < k[0] < 12]
+        expected |= {(i, *k, 2, n + 1, n // 5 + 1) for n, k in enumerate(inside)}
+    rows = [tuple(r) for r in got.collect()]
+    assert set(rows) == expected and len(rows) == len(expected)
+    assert "NestedLoop" not in got._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize(("key_type", "values"), [
+    ("date", [dt.date(2026, 1, d) for d in range(1, 21)]), ("string", [f"k{i:02}" for i in range(20)]),
+    ("decimal(30,2)", [Decimal(10) ** 25 + i for i in range(20)]), ("int", list(range(20)))])
+def test_registered_shards_continue_by_title(spark, key_type, values):
+    work = spark.createDataFrame([(v,) for v in values], f"k {key_type}")
+    text = [f'["{v}"]' if key_type in ("date", "string") else f"[{v}]" for v in values]
+    rows = [(1, "fill --- thread #0", None, text[9]), (2, "fill --- thread #1", text[9], None), (3, "other", None, None)]
+    registry = spark.createDataFrame(rows, "job_id long, job_name string, boundary_start_tuple string, boundary_end_tuple string").select(
+        "*", F.lit("w").alias("workset_table"), F.array(F.lit("k")).alias("ordinal_columns"), F.lit(2).alias("chunk_min"),
+        F.lit(0.01).alias("throttle_secs"))
+    jobs = runnable_jobs(named_jobs(registry, "fill"), "w", ["k"], [key_type])
+    log, target = _paths(spark)
+
+    def handler(chunk):
+        return chunk.select("job_id", "chunk_no", "k")
 
+    first = crawl_registered(work, jobs, ["k"], log, target, handler, chunks_per_wave=2, deadline=_after(1))
+    assert first.waves == 1 and not first.finished and read_log(spark, log).count() == 5
+    assert crawl_registered(work, jobs, ["k"], log, target, handler, chunks_per_wave=2).finished
+    got = sorted((r.k, r.job_id) for r in spark.read.parquet(target).collect())
+    assert [str(k) for k, _ in got] == [str(r.k) for r in work.orderBy("k").collect()]
+    assert [j for _, j in got] == [1] * 10 + [2] * 10
