@@ -25,11 +25,49 @@ ship_by_value(__name__)
 # a JSON string, one structural character, or a run of scalar characters
 _TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s\[\]{},:"]++')
 
+_BLANK = " \t\n\r"
+
 
 def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+def _scalar(token: str) -> bool:
+    try:
+        json.loads(token, parse_constant=_reject_constant, parse_int=str, parse_float=str)
+    except ValueError:
+        return False
+    return True
+
+
+def _deep_json(text: str) -> bool:
+    """Whether a text is JSON, however deeply nested."""
+    opened, want, at = [], "value", 0
+    for m in _TOKEN.finditer(text):
+        tok = m.group()
+        if text[at:m.start()].strip(_BLANK):
+            return False
+        at = m.end()
+        if tok in ("]", "}"):
+            fits = want in (",", "item" if tok == "]" else "member") and opened and opened.pop() + tok in ("[]", "{}")
+            want = ","
+        elif want == ",":
+            fits = tok == "," and opened
+            want = "key" if fits and opened[-1] == "{" else "value"
+        elif want == ":":
+            fits, want = tok == ":", "value"
+        elif want in ("key", "member"):
+            fits, want = tok[0] == '"' and _scalar(tok), ":"
+        elif tok in ("[", "{"):
+            opened.append(tok)
+            fits, want = True, "item" if tok == "[" else "member"
+        else:
+            fits, want = _scalar(tok), ","
+        if not fits:
+            return False
+    return want == "," and not opened and not text[at:].strip(_BLANK)
+
+
 def split_json_array(text: str | None) -> list[str] | None:
     """Top-level elements of a JSON array text as compact JSON; None if not an array."""
     if text is None:
@@ -39,6 +77,8 @@ def split_json_array(text: str | None) -> list[str] | None:
         parsed = json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
     except ValueError:
         return None
+    except RecursionError:
+        parsed = [] if text.lstrip(_BLANK)[0] == "[" and _deep_json(text) else None
     if not isinstance(parsed, list):
         return None
     items: list[str] = []

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystride.functions.tuples import json_tuple_number, json_tuple_order_key
+from keystride.operators.ranking import with_global_position, with_weighted_rank
 
 SHARD_MARK = " --- thread #"
 
@@ -75,9 +76,12 @@ def log_audit(log: DataFrame) -> DataFrame:
     """Per log row: consecutive numbering, and no third checkpoint between the row and
     its predecessor (the row with ``iteration_num - 1``)."""
     rows = log.distinct().withColumn("_k", json_tuple_order_key(F.col("chunk_last_tuple")))
-    by_tuple = Window.partitionBy("job_id").orderBy("_k")
-    ranked = rows.withColumn("_le", F.count(F.lit(1)).over(by_tuple.rangeBetween(Window.unboundedPreceding, 0)))
-    ranked = ranked.withColumn("_lt", F.rank().over(by_tuple) - 1)
+    # ranks run on from job to job; only their differences within a job count below
+    places = with_weighted_rank(rows.groupBy("job_id", "_k").agg(F.count(F.lit(1)).alias("_n")), ["job_id", "_k"],
+                                "_n", "_rank")
+    places = places.select(F.col("job_id").alias("_job"), F.col("_k").alias("_key"), (F.col("_rank") - 1).alias("_lt"),
+                           (F.col("_rank") - 1 + F.col("_n")).alias("_le"))
+    ranked = rows.join(places, F.col("job_id").eqNullSafe(F.col("_job")) & F.col("_k").eqNullSafe(F.col("_key")))
     prev = ranked.select("job_id", (F.col("iteration_num") + 1).alias("iteration_num"),
                          F.col("_k").alias("_pk"), F.col("_lt").alias("_plt"), F.lit(True).alias("_has_prev"))
     j = ranked.join(prev, ["job_id", "iteration_num"], "left")
@@ -92,11 +96,16 @@ def log_audit(log: DataFrame) -> DataFrame:
 
 def run_segments(log: DataFrame) -> DataFrame:
     """Runs of a job: maximal stretches of consecutive log rows with one process."""
-    rows = log.distinct()
-    w = Window.partitionBy("job_id").orderBy("iteration_num")
-    flagged = rows.withColumn("_new", F.when(F.lag("process_id").over(w).eqNullSafe(F.col("process_id")), 0)
-                              .otherwise(1))
-    numbered = flagged.withColumn("run_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = with_global_position(log.distinct(), ["job_id", "iteration_num"], "_at")
+    before = rows.select((F.col("_at") + 1).alias("_at"), F.col("job_id").alias("_job"), F.col("process_id").alias("_pid"),
+                         F.lit(True).alias("_any"))
+    same = F.col("_any").isNotNull() & F.col("_job").eqNullSafe(F.col("job_id")) & F.col("_pid").eqNullSafe(F.col("process_id"))
+    flagged = rows.join(before, "_at", "left").withColumn("_new", F.when(same, 0).otherwise(1)).drop("_job", "_pid", "_any")
+    # runs are numbered over all jobs by a distributed prefix sum, then from 1 in each job
+    numbered = with_weighted_rank(flagged, ["_at"], "_new", "_run").withColumn("_run", F.col("_run") + F.col("_new"))
+    first = numbered.groupBy(F.col("job_id").alias("_job")).agg(F.min("_run").alias("_first"))
+    numbered = numbered.join(first, F.col("job_id").eqNullSafe(F.col("_job"))).withColumn(
+        "run_no", F.col("_run") - F.col("_first") + 1)
     return numbered.groupBy("job_id", "run_no").agg(
         F.first("process_id").alias("process_id"),
         F.min("iteration_num").alias("first_iteration"), F.max("iteration_num").alias("last_iteration"),

@@ -78,3 +78,14 @@ def test_numbers_of_any_length_keep_their_array():
     from keystride.functions.arrays import split_json_array
     long = "9" * 5_000
     assert split_json_array(f"[1, {long}, 2.50]") == ["1", long, "2.50"]
+
+
+def test_deeply_nested_arrays_keep_their_elements():
+    from keystride.functions.arrays import _deep_json, split_json_array
+    deep = "[" * 200_000 + "]" * 200_000
+    assert split_json_array(f'[1, {deep}, {{"a": {deep}}}]') == ["1", deep, '{"a":' + deep + "}"]
+    assert split_json_array(f"[1, {deep}") is None and split_json_array(f"[{deep} 2]") is None
+    assert split_json_array('{"a": ' + deep + "}") is None
+    good = ['[]', '{}', ' [1, -2.5e3, "a,]", null, {"k": [true], "l": {}}] ', '"x"', "3"]
+    bad = ['', '[', ']', '[1,]', '[,1]', '{"a"}', '{"a":}', '{1:2}', '{"a":1,}', '[1 2]', '[1]]', '["a]', '[}', '[01]', '[NaN]', '1,2', '[1:2]']
+    assert all(map(_deep_json, good)) and not any(map(_deep_json, bad))
