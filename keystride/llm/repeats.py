@@ -205,44 +205,63 @@ def _open(unit: type, window: int, step: int) -> Callable:
     return run
 
 
-def _sort_out(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _settle(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One pass over (doc_id, home, first, starts, lead, anchor, cover, alone).
 
-    Gives the cells whose windows all repeat, and one cell for each distinct text of those anchors where
-    some text stands alone.  Cells not ``alone`` are known to repeat and only serve to compare with.
+    Gives the stretches of the cells whose windows all repeat, and one row for each distinct text.
+    Cells not ``alone`` are known to repeat and only serve to compare with.
     """
     kinds = stored(cells.groupBy("anchor", "cover").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "home", "first", "starts", "lead", "alone")).alias("one")), "repeat-kinds")
     settled = cells.where("alone").join(kinds.where("copies > 1").select("anchor", "cover"), ["anchor", "cover"], "left_semi")
+    return settled.select("doc_id", "first", (F.col("first") + F.col("starts") - 1).alias("last")), kinds
+
+
+def _unsure(kinds: DataFrame) -> DataFrame:
+    """One cell for each distinct text of those anchors where some text stands alone."""
     alone = (F.col("copies") == 1) & F.col("one.alone")
     unsure = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("_kinds"), F.max(alone).alias("_some")).where("_kinds > 1 AND _some")
-    todo = kinds.join(stored(unsure.select("anchor"), "repeat-unsure"), "anchor").select(
+    return kinds.join(stored(unsure.select("anchor"), "repeat-unsure"), "anchor").select(
         "one.doc_id", "one.home", "one.first", "one.starts", "one.lead", "anchor", alone.alias("alone"))
-    return settled.select("doc_id", "first", (F.col("first") + F.col("starts") - 1).alias("last")), todo
 
 
-def repeated_windows(docs: DataFrame, unit: type, window: int, gram: int) -> DataFrame:
-    """Stretches of window starts that repeat: doc_id, first, last (token positions from 0).
+def shared_anchors(docs: DataFrame, unit: type, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """The first two digits: stretches known to repeat, and the texts of the cells that are still unsure.
 
-    A window repeats if its tokens also start anywhere else, in another text or the same one.
-    Windows never cross texts; null texts are empty.  ``gram`` is the first anchors' length.
+    The second table has doc_id, home (the position of the cell's first window), starts, lead, anchor,
+    alone and piece, the text that the cell's windows cover.  Windows of different anchors differ.
     """
     texts = docs.select("doc_id", "text")
     cells = texts.mapInArrow(_cells(unit, window, gram), _CELL)
     known = stored(cells.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor"), "repeat-anchors")
     cells = stored(cells.join(known, "anchor").withColumns({"home": F.col("first"), "alone": F.lit(True)}), "repeat-cells")
-    found, todo = _sort_out(cells)
-    wanted = todo.groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "lead", "anchor", "alone")).alias("cells"))
-    contexts = stored(texts.join(wanted, "doc_id").mapInArrow(_contexts(unit, window), _CONTEXT), "repeat-contexts")
-    opened = contexts.withColumn("first", F.col("home"))
+    found, kinds = _settle(cells)
+    wanted = _unsure(kinds).groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "lead", "anchor", "alone")).alias("cells"))
+    return found, stored(texts.join(wanted, "doc_id").mapInArrow(_contexts(unit, window), _CONTEXT), "repeat-contexts")
+
+
+def opened_cells(contexts: DataFrame, unit: type, window: int) -> DataFrame:
+    """The third digit: stretches that repeat among the texts of unsure cells."""
     coarse = window // 25
+    opened, found = contexts.withColumn("first", F.col("home")), None
     for step in (coarse, 1) if coarse > 1 else (1,):
-        more, todo = _sort_out(stored(opened.mapInArrow(_open(unit, window, step), _PART), "repeat-parts"))
-        found = found.unionByName(more)
-        opened = contexts.select("doc_id", "home", "piece").join(todo, ["doc_id", "home"])
+        more, kinds = _settle(stored(opened.mapInArrow(_open(unit, window, step), _PART), "repeat-parts"))
+        found = found.unionByName(more) if found else more
+        if step > 1:
+            opened = contexts.select("doc_id", "home", "piece").join(_unsure(kinds), ["doc_id", "home"])
     return found
 
 
+def repeated_windows(docs: DataFrame, unit: type, window: int, gram: int) -> DataFrame:
+    """Stretches of window starts that repeat: doc_id, first, last (token positions from 0).
+
+    A window repeats if its tokens also start anywhere else, in another text or the same one.
+    Windows never cross texts; null texts are empty.  ``gram`` is the first anchors' length.
+    """
+    found, contexts = shared_anchors(docs, unit, window, gram)
+    return found.unionByName(opened_cells(contexts, unit, window))
+
+
 def with_spans(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     """(doc_id, text, spans): each text with its own stretches, none being null."""
     spans = stretches.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first", "last")).alias("spans"))

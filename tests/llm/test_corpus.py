@@ -55,9 +55,23 @@ def test_repeated_bytes_and_words_go(docs, empty):
     got = {r.doc_id: r for r in spans.drop_repeated_words(docs, 35).collect()}
     for i, (text, hit) in enumerate(zip(words, _covered(words, 35), strict=True)):
         assert got[i].kept.encode() == b" ".join(w for w, h in zip(text, hit, strict=True) if not h)
+    # an anchor with many surroundings is counted window by window, with the same result
+    for limit in (0, 1_000):
+        found = {(r.doc_id, i) for r in spans.repeated_spans(docs, 35, limit).collect() for i in range(r.first, r.last + 1)}
+        seen = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
+        assert found == {(d, i) for d, w in enumerate(words) for i in range(len(w) - 34) if seen[tuple(w[i:i + 35])] > 1}
     assert suffixes.drop_repeated_bytes(empty).count() == spans.drop_repeated_words(empty).count() == 0
 
 
+def test_automaton_measures_what_stands_elsewhere():
+    texts = [[_RANDOM.choice([b"a", b"b", b"c"]) for _ in range(_RANDOM.randint(0, 30))] for _ in range(12)]
+    automaton = spans.SuffixAutomaton(texts)
+    seen = Counter(tuple(t[i:j]) for t in texts for i in range(len(t)) for j in range(i + 1, len(t) + 1))
+    for text in texts:
+        longest = [max((n for n in range(1, end + 1) if seen[tuple(text[end - n:end])] > 1), default=0) for end in range(1, len(text) + 1)]
+        assert list(automaton.matching(text)) == longest
+
+
 def test_exact_groups_split_their_buckets(docs, empty):
     same = [(t or "").encode().lower() for t in TEXTS]
     for r in exact.exact_groups(docs, bucket_entries=3).collect():
