@@ -194,10 +194,15 @@ def array_to_columns(df: DataFrame, col: str, names: list[str], keep: list[str])
                                       for i, n in enumerate(names)])
 
 
-def ordered_collect(df: DataFrame, value: str, order: list[str], by: list[str]) -> DataFrame:
+def ordered_collect(df: DataFrame, value: str, order: list[str], by: list[str], sep: str | None = None) -> DataFrame:
     """Fold each group's values into a compact JSON array in ``order`` (NULL as null),
-    with ``n`` its length: the inverse of :func:`array_rows`."""
+    with ``n`` its length: the inverse of :func:`array_rows`.  With ``sep``, ``payloads`` is
+    the values' text joined by it instead, without the NULLs.  A group becomes one value,
+    which has to fit a task's memory."""
     pairs = F.array_sort(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(value).alias("_v"))))
     agg = df.groupBy(*by).agg(pairs.alias("_p"))
-    values = F.transform(F.col("_p"), lambda s: s["_v"].cast("variant"))
-    return agg.select(*by, F.size("_p").cast("bigint").alias("n"), F.to_json(values).alias("payloads"))
+    if sep is None:
+        folded = F.to_json(F.transform(F.col("_p"), lambda s: s["_v"].cast("variant")))
+    else:
+        folded = F.array_join(F.transform(F.col("_p"), lambda s: s["_v"].cast("string")), sep)
+    return agg.select(*by, F.size("_p").cast("bigint").alias("n"), folded.alias("payloads"))

@@ -90,7 +90,7 @@ def running_counter(df: DataFrame, increment: str, order: Sequence[str], by: Seq
     return scanned.withColumn(out, F.col("_sum").cast("bigint")).drop("_sum")
 
 
-def _after_last_reset(df: DataFrame, reset: Column, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+def after_last_reset(df: DataFrame, reset: Column, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Rows at or after each group's last reset row (all rows when it has none).
 
     Two aggregations and a join instead of a window: the per-group table has one
@@ -104,7 +104,7 @@ def _after_last_reset(df: DataFrame, reset: Column, order: Sequence[str], by: Se
 
 def assoc_max_final(df: DataFrame, cmp: str, payload: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group the final running arg-max and the leading order value of its last reset."""
-    tail = _after_last_reset(df, F.col(cmp).isNull(), order, by)
+    tail = after_last_reset(df, F.col(cmp).isNull(), order, by)
     best = F.max(F.struct(F.col(cmp).alias("c"), *[F.col(o).alias(f"o{i}") for i, o in enumerate(order)],
                           F.col(payload).alias("p")))
     out = tail.groupBy(*by).agg(best.alias("_best"), F.max("_last_reset").alias("_lr"))
@@ -115,7 +115,7 @@ def counter_final(df: DataFrame, increment: str, order: Sequence[str], by: Seque
     """Per group the final counter value and the number of resets."""
     resets = df.groupBy(*by).agg(F.count(F.when(F.col(increment).isNull(), 1)).alias("resets"),
                                  F.count(F.lit(1)).alias("rows"))
-    tail = _after_last_reset(df, F.col(increment).isNull(), order, by)
+    tail = after_last_reset(df, F.col(increment).isNull(), order, by)
     total = tail.groupBy(*by).agg(F.coalesce(F.sum(increment), F.lit(0)).cast("bigint").alias("total"))
     return resets.join(total, list(by), "left").select(*by, F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                                                        "resets", "rows")

@@ -10,6 +10,7 @@ from keystride.jobs._common import KEYS, SHARD_MARK, complete_key, product_handl
 from keystride.operators import shards as S
 from keystride.plans.crawl import CrawlJob, ranges_frame, run_crawl
 from keystride.functions.tuples import key_tuple_json
+from keystride.plans.registry import named_jobs, with_shard_jobs
 from keystride.session import new_run_dir
 from keystride.sources.tables import SCHEMAS, read_table
 
@@ -59,38 +60,17 @@ def balanced_shard_bounds(spark: SparkSession, base: str) -> DataFrame:
     return S.balanced_bounds(work(spark, base), KEYS, N_SHARDS)
 
 
-def _shard_rows(spark, base, title: str):
-    low, high = _bounds(spark, base)
-    ranges = S.shard_ranges(spark, list(KEYS), low, high, N_SHARDS, MIN_TUPLE)
-    return ranges.select(
-        "shard",
-        F.concat(F.lit(title + SHARD_MARK), F.col("shard").cast("string")).alias("job_name"),
-        F.array(*[F.lit(k) for k in KEYS]).alias("ordinal_columns"),
-        F.lit(SHARD_CHUNK).cast("bigint").alias("chunk_min"),
-        F.lit(True).alias("is_forward_only"),
-        key_tuple_json("start_ordinal1", "start_ordinal2").alias("boundary_start_tuple"),
-        key_tuple_json("end_ordinal1", "end_ordinal2").alias("boundary_end_tuple"))
-
-
 def register_sharded_job(spark: SparkSession, base: str) -> DataFrame:
     """Register eight equal-width shard jobs titled 'backfill' in a copy of the registry."""
-    shards = _shard_rows(spark, base, "backfill")
+    low, high = _bounds(spark, base)
+    ranges = S.shard_ranges(spark, list(KEYS), low, high, N_SHARDS, MIN_TUPLE)
     jobs = read_table(spark, base, "crawl_job")
-    next_id = (jobs.agg(F.max("job_id")).first()[0] or 0) + 1
-    new = shards.select(
-        (F.lit(next_id) + F.col("shard")).cast("bigint").alias("job_id"), "job_name",
-        F.lit("work_item").alias("workset_table"), F.lit("product").alias("handler_name"),
-        "ordinal_columns", F.lit("limit").alias("chunk_mode"), "chunk_min",
-        F.lit(0).cast("bigint").alias("chunk_max"), F.lit(None).cast("double").alias("throttle_secs"),
-        "is_forward_only", F.lit(False).alias("skip_gaps"), F.lit(None).cast("string").alias("ordering"),
-        "boundary_start_tuple", "boundary_end_tuple",
-        F.current_timestamp().cast("timestamp_ntz").alias("created_ts"))
-    run = new_run_dir(spark, "register_sharded_job")
-    jobs.unionByName(new).write.mode("overwrite").parquet(f"{run}/crawl_job")
-    registry = spark.read.schema(SCHEMAS["crawl_job"]).parquet(f"{run}/crawl_job")
-    return (registry.join(shards.select("shard", "job_name"), "job_name")
-            .select("shard", "job_name", "ordinal_columns", "chunk_min", "is_forward_only",
-                    "boundary_start_tuple", "boundary_end_tuple"))
+    path = new_run_dir(spark, "register_sharded_job") + "/crawl_job"
+    with_shard_jobs(jobs, ranges, "backfill", KEYS, "work_item", "product", SHARD_CHUNK).write.parquet(path)
+    registry = spark.read.schema(SCHEMAS["crawl_job"]).parquet(path)
+    added = named_jobs(registry, "backfill").join(jobs.select("job_id"), "job_id", "left_anti")
+    return added.select(F.substring_index("job_name", SHARD_MARK, -1).cast("int").alias("shard"), "job_name", "ordinal_columns",
+                        "chunk_min", "is_forward_only", "boundary_start_tuple", "boundary_end_tuple")
 
 
 def crawl_sharded(spark: SparkSession, base: str) -> DataFrame:

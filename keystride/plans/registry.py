@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keystride.functions.tuples import json_tuple_length, json_tuple_order_key, json_tuple_value
+from keystride.functions.tuples import json_tuple_length, json_tuple_order_key, json_tuple_value, key_tuple_json
 from keystride.plans.reports import SHARD_MARK, is_shard_job
 
 CHUNK_MODES = ("limit", "range")
@@ -70,6 +70,29 @@ def named_jobs(jobs: DataFrame, name: str) -> DataFrame:
     return jobs.where((F.col("job_name") == name) | (is_shard_job(F.col("job_name")) & (title == name)))
 
 
+def with_shard_jobs(jobs: DataFrame, ranges: DataFrame, title: str, keys: Sequence[str], workset: str, handler: str,
+                    chunk_size: int, throttle_secs: float | None = None, open_ends: bool = False) -> DataFrame:
+    """The registry ``jobs`` with one more job for each shard of ``ranges`` (see ``shard_ranges``).
+
+    Jobs are named after ``title`` and numbered from the highest id on.  With ``open_ends`` the
+    first shard has no lower and the last no upper bound, so that keys outside the range are crawled too."""
+    first_id = (jobs.agg(F.max("job_id")).first()[0] or 0) + 1
+    low, high = ranges.agg(F.min("shard"), F.max("shard")).first()
+    start, end = (key_tuple_json(*[f"{side}_{k}" for k in keys]) for side in ("start", "end"))
+    if open_ends:
+        start, end = F.when(F.col("shard") != low, start), F.when(F.col("shard") != high, end)
+    return jobs.unionByName(ranges.select(
+        (F.lit(first_id) + F.col("shard")).cast("bigint").alias("job_id"),
+        F.concat(F.lit(title + SHARD_MARK), F.col("shard").cast("string")).alias("job_name"),
+        F.lit(workset).alias("workset_table"), F.lit(handler).alias("handler_name"),
+        F.array(*[F.lit(k) for k in keys]).alias("ordinal_columns"), F.lit("limit").alias("chunk_mode"),
+        F.lit(chunk_size).cast("bigint").alias("chunk_min"), F.lit(0).cast("bigint").alias("chunk_max"),
+        F.lit(throttle_secs).cast("double").alias("throttle_secs"), F.lit(True).alias("is_forward_only"),
+        F.lit(False).alias("skip_gaps"), F.lit(None).cast("string").alias("ordering"),
+        start.alias("boundary_start_tuple"), end.alias("boundary_end_tuple"),
+        F.current_timestamp().cast("timestamp_ntz").alias("created_ts")))
+
+
 def shard_job_ids(jobs: DataFrame) -> DataFrame:
     return jobs.where(is_shard_job(F.col("job_name"))).select("job_id").distinct()
 

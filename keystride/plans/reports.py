@@ -128,15 +128,24 @@ def crawl_throughput(log: DataFrame) -> DataFrame:
 
 
 def chunk_timing_stats(log: DataFrame) -> DataFrame:
-    """Mean fetch and run seconds, nearest-rank median and 95th percentile of run seconds."""
+    """Mean fetch and run seconds, nearest-rank median and 95th percentile of run seconds.
+
+    Percentiles come from a distributed rank of the distinct times, so no task holds a whole job."""
     rows = log.distinct().select(
         "job_id", seconds_between(F.col("fetched_ts"), F.col("started_ts")).alias("fetch"),
         seconds_between(F.col("logged_ts"), F.col("fetched_ts")).alias("exec"))
-    return rows.groupBy("job_id").agg(
+    times = rows.where("exec IS NOT NULL").groupBy("job_id", "exec").agg(F.count(F.lit(1)).alias("_n"))
+    placed = with_weighted_rank(times, ["job_id", "exec"], "_n", "_rank")
+    # ranks run on from job to job; a job's own begin at its first
+    jobs = placed.groupBy(F.col("job_id").alias("_job")).agg(F.min("_rank").alias("_first"), F.sum("_n").alias("_all"))
+    upto = F.col("_rank") - F.col("_first") + F.col("_n")
+    percentiles = placed.join(jobs, F.col("job_id").eqNullSafe(F.col("_job"))).groupBy("_job").agg(
+        *[F.min(F.when(upto * 100 >= F.col("_all") * p, F.col("exec"))).alias(f"p{p}_exec") for p in (50, 95)])
+    stats = rows.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("chunks"), F.avg("fetch").alias("mean_fetch"), F.avg("exec").alias("mean_exec"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY exec)").alias("p50_exec"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY exec)").alias("p95_exec"),
         F.max("exec").alias("max_exec"), F.count(F.when(F.col("exec") < 0, 1)).alias("negative_exec"))
+    return stats.join(percentiles, F.col("job_id").eqNullSafe(F.col("_job")), "left").select(
+        "job_id", "chunks", "mean_fetch", "mean_exec", "p50_exec", "p95_exec", "max_exec", "negative_exec")
 
 
 def stalled_crawls(jobs: DataFrame, log: DataFrame, now: _dt.datetime, threshold_hours: float) -> DataFrame:

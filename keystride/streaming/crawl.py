@@ -7,8 +7,8 @@ checkpoint after a batch is the greatest key seen so far.
 
 The batch form computes, for every distinct arrival time, the greatest key that
 arrived before it.  That is a running maximum over the global arrival order, so
-it is split by time buckets: each bucket is scanned on its own and the maxima
-of earlier buckets (one row per bucket) are carried in.
+it is split by ranges of arrival times with about equal numbers of rows: each
+range is scanned on its own and the maxima of earlier ranges are carried in.
 """
 
 from __future__ import annotations
@@ -20,20 +20,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keystride.functions.tuples import key_tuple_json
+from keystride.session import materialize
 from keystride.streaming.sinks import write_batch
 
 _UNB = Window.unboundedPreceding
 
 
-def prior_max_key(rows: DataFrame, keys: Sequence[str], ts: str, bucket: Column) -> DataFrame:
+def prior_max_key(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Per distinct ``ts``: ``_prior``, the greatest key among rows with a strictly earlier ``ts``."""
     per_ts = rows.groupBy(ts).agg(F.max(F.struct(*[F.col(k) for k in keys])).alias("_m"))
-    per_ts = per_ts.withColumn("_b", bucket)
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_ts = materialize(per_ts.repartitionByRange(ranges, ts).withColumn("_b", F.spark_partition_id()))
     w = Window.partitionBy("_b").orderBy(ts)
     per_ts = per_ts.withColumn("_incl", F.max("_m").over(w.rowsBetween(_UNB, 0)))
     per_ts = per_ts.withColumn("_local", F.lag("_incl").over(w))
     buckets = per_ts.groupBy("_b").agg(F.max("_m").alias("_bm"))
-    # one row per time bucket: the span of the data bounds this table, not its volume
+    # one row per range
     carry = buckets.select("_b", F.max("_bm").over(Window.orderBy("_b").rowsBetween(_UNB, -1)).alias("_carry"))
     out = per_ts.join(carry, "_b")
     return out.select(ts, F.greatest(F.col("_carry"), F.col("_local")).alias("_prior"))
@@ -46,12 +48,12 @@ def _complete(keys):
     return cond
 
 
-def classify_arrivals(rows: DataFrame, keys: Sequence[str], ts: str, bucket: Column,
+def classify_arrivals(rows: DataFrame, keys: Sequence[str], ts: str,
                       carried: dict | None = None) -> DataFrame:
     """Complete-key rows with ``_prior`` (checkpoint they met) and ``processed``.
     ``carried`` is the checkpoint left by earlier batches, if any."""
     complete = rows.where(_complete(keys))
-    prior = prior_max_key(complete, keys, ts, bucket)
+    prior = prior_max_key(complete, keys, ts)
     if carried is not None:
         lit = F.struct(*[F.lit(carried[k]).cast(t).alias(k) for k, t in
                          zip(keys, [dict(rows.dtypes)[k] for k in keys])])
@@ -61,11 +63,6 @@ def classify_arrivals(rows: DataFrame, keys: Sequence[str], ts: str, bucket: Col
     return out.withColumn("processed", F.col("_prior").isNull() | (key > F.col("_prior")))
 
 
-def hour_bucket(ts: str) -> Column:
-    """Hours since 1970 on the wall-clock value: monotone in arrival, free of time zones."""
-    return F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
-
-
 def forward_only_batch(keys: Sequence[str], ts: str, target: str, log: str, quarantine: str,
                        job_id: int, process_id: int):
     """A ``foreachBatch`` function: quarantine incomplete keys, process rows beyond the
@@ -77,7 +74,7 @@ def forward_only_batch(keys: Sequence[str], ts: str, target: str, log: str, quar
         try:
             write_batch(batch.where(~F.coalesce(_complete(keys), F.lit(False))), quarantine, batch_id)
             carried = _last_checkpoint(spark, log, keys, batch_id)
-            classified = classify_arrivals(batch, keys, ts, hour_bucket(ts), carried)
+            classified = classify_arrivals(batch, keys, ts, carried)
             write_batch(classified.where("processed").select(*keys, ts), target, batch_id)
             top = batch.where(_complete(keys)).agg(F.max(F.struct(*[F.col(k) for k in keys])).alias("m")).first()["m"]
             last = _greater(carried, top.asDict() if top is not None else None, keys)

@@ -17,21 +17,15 @@ from keystride.session import new_run_dir
 from keystride.sources.tables import SCHEMAS, read_table
 from keystride.streaming import crawl as C
 from keystride.streaming import state as S
-from keystride.streaming.sinks import latest_by_batch, run_available, stream_table, write_batch
-
-
-def _updates_to(path: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-    return sink
+from keystride.streaming.sinks import carry_state, latest_state, run_available, stream_table, write_batch
 
 
 def stream_counter(spark: SparkSession, base: str, run: str | None = None, max_files: int | None = None) -> DataFrame:
     """Resettable counter per series over the reading stream, carried across batches."""
     run = run or new_run_dir(spark, "stream_counter")
     readings = stream_table(spark, base, "reading", max_files).dropDuplicates(["reading_id"])
-    run_available(S.counter_updates(readings), f"{run}/checkpoint", _updates_to(f"{run}/updates"), mode="update")
-    return latest_by_batch(spark, f"{run}/updates", ["series_id"]).select("series_id", "total", "last_arrived_ts")
+    run_available(readings, f"{run}/checkpoint", carry_state(f"{run}/updates", S.COUNTER_STATE, S.counter_state))
+    return latest_state(spark, f"{run}/updates")
 
 
 def stream_assoc_max(spark: SparkSession, base: str, run: str | None = None,
@@ -39,9 +33,8 @@ def stream_assoc_max(spark: SparkSession, base: str, run: str | None = None,
     """Running integer arg-max per series over the reading stream, held pair in state."""
     run = run or new_run_dir(spark, "stream_assoc_max")
     readings = stream_table(spark, base, "reading", max_files).dropDuplicates(["reading_id"])
-    run_available(S.assoc_max_updates(readings), f"{run}/checkpoint", _updates_to(f"{run}/updates"),
-                  mode="update")
-    return latest_by_batch(spark, f"{run}/updates", ["series_id"]).select("series_id", "result", "held_max")
+    run_available(readings, f"{run}/checkpoint", carry_state(f"{run}/updates", S.AMAX_STATE, S.assoc_max_state))
+    return latest_state(spark, f"{run}/updates")
 
 
 def stream_crawl(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
@@ -57,7 +50,7 @@ def stream_crawl(spark: SparkSession, base: str, run: str | None = None) -> Data
 def skipped_late_items(spark: SparkSession, base: str) -> DataFrame:
     """Work rows a forward-only crawl skips, with the checkpoint that made them late."""
     rows = read_table(spark, base, "work_item")
-    classified = C.classify_arrivals(rows, list(KEYS), "arrived_ts", C.hour_bucket("arrived_ts"))
+    classified = C.classify_arrivals(rows, list(KEYS), "arrived_ts")
     return classified.where(~F.col("processed")).select(
         *KEYS, "arrived_ts", F.col("_prior")["ordinal1"].alias("checkpoint_ordinal1"),
         F.col("_prior")["ordinal2"].alias("checkpoint_ordinal2"))
@@ -70,9 +63,10 @@ def stream_workset_ingest(spark: SparkSession, base: str, run: str | None = None
     """Work stream deduplicated across batches, incomplete keys quarantined, clean rows
     appended to the workset exactly once."""
     run = run or new_run_dir(spark, "stream_workset_ingest")
-    stream = stream_table(spark, base, "work_item").withColumn(
-        "_score_key", F.when(F.isnan("score"), F.lit(float("nan"))).otherwise(F.col("score") + F.lit(0.0)))
-    deduped = stream.dropDuplicates([c for c in WORK_COLUMNS if c != "score"] + ["_score_key"]).drop("_score_key")
+    # the stream remembers a digest of each row, not its texts; -0.0 counts as 0.0
+    values = [(F.col(c) + F.lit(0.0) if c == "score" else F.col(c)).cast("string") for c in WORK_COLUMNS]
+    stream = stream_table(spark, base, "work_item").withColumn("_digest", F.sha2(F.to_json(F.array(*values)), 256))
+    deduped = stream.dropDuplicates(["_digest"]).drop("_digest")
     complete = F.col("ordinal1").isNotNull() & F.col("ordinal2").isNotNull()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -88,7 +82,7 @@ def stream_workset_ingest(spark: SparkSession, base: str, run: str | None = None
 
 
 def stream_checkpoint_state(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    """Latest checkpoint per job maintained from the log stream, rewritten per batch."""
+    """Latest checkpoint per job maintained from the log stream, one table per batch."""
     run = run or new_run_dir(spark, "stream_checkpoint_state")
     log = stream_table(spark, base, "crawl_iteration").dropDuplicates(["job_id", "iteration_num"])
     state = log.groupBy("job_id").agg(
@@ -97,9 +91,8 @@ def stream_checkpoint_state(spark: SparkSession, base: str, run: str | None = No
         F.count(F.lit(1)).alias("chunks"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select("job_id", "last_iteration_num", F.col("_l")["chunk_last_tuple"].alias("last_tuple"),
-                     F.col("_l")["logged_ts"].alias("last_logged_ts"), "chunks").write.mode("overwrite").parquet(
-            f"{run}/state")
+        write_batch(batch.select("job_id", "last_iteration_num", F.col("_l")["chunk_last_tuple"].alias("last_tuple"),
+                                 F.col("_l")["logged_ts"].alias("last_logged_ts"), "chunks"), f"{run}/state", batch_id)
 
     run_available(state, f"{run}/checkpoint", sink, mode="complete")
-    return spark.read.parquet(f"{run}/state")
+    return latest_state(spark, f"{run}/state")

@@ -27,12 +27,29 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def latest_by_batch(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """Per key the row of its highest ``batch_id``: the final state of an update stream."""
+def latest_state(spark: SparkSession, path: str) -> DataFrame:
+    """The state table that the highest batch wrote.  Every batch writes a whole table of its
+    own, so readers never find it half written, and a crash leaves the one before."""
     rows = spark.read.parquet(path)
-    cols = [c for c in rows.columns if c != "batch_id"]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_b"))
-    return best.select(*[F.col("_b")[c].alias(c) for c in cols])
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def carry_state(path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``merge(state before, batch)``.  A replayed batch
+    starts from the same state as the first time."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id:
+            before = spark.read.schema(f"{schema}, batch_id LONG").parquet(path).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        else:
+            before = spark.createDataFrame([], schema)
+        batch.persist()
+        try:
+            write_batch(merge(before, batch), path, batch_id)
+        finally:
+            batch.unpersist()
+    return sink
 
 
 def run_available(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,

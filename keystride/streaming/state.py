@@ -1,97 +1,46 @@
-"""Running counter and arg-max carried across micro-batches in keyed state.
+"""Running counter and arg-max carried across micro-batches.
 
-Each micro-batch groups the new rows by series; the pandas function sorts a
-series' rows (``arrived_ts, seq, reading_id``), folds them into the state kept
-from earlier batches with vectorized numpy, and emits the series' current
-value.  Nullable 64-bit inputs travel as a value column plus a NULL flag, so
-they never pass through pandas floats.
+Each micro-batch is reduced to one row per series by built-in aggregations, so a
+series with most of the rows is spread over all tasks, and that row is merged with
+the series' state from the batch before.  Rows of a batch are taken in the order
+``arrived_ts, seq, reading_id``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from keystride._shipping import ship_by_value
-
-ship_by_value(__name__)
-
-ORDER = ["arrived_ts", "seq", "reading_id"]
-
-COUNTER_OUT = "series_id LONG, total LONG, last_arrived_ts TIMESTAMP_NTZ"
-COUNTER_STATE = "total LONG, last_arrived_us LONG"
-AMAX_OUT = "series_id LONG, result LONG, held_max LONG"
-AMAX_STATE = "held BOOLEAN, held_cmp LONG, result_null BOOLEAN, result LONG"
-
-
-def _frames(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True).sort_values(ORDER, kind="stable")
-
-
-def _counter_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _frames(pdfs)
-    total, last_us = state.get if state.exists else (0, None)
-    is_null = rows["inc_null"].to_numpy(dtype=bool)
-    inc = rows["inc"].to_numpy(dtype=np.int64)
-    if is_null.any():
-        last_reset = int(np.flatnonzero(is_null)[-1])
-        total = int(inc[last_reset + 1:].sum())
-    else:
-        total = int(total) + int(inc.sum())
-    batch_last = int(rows["arrived_us"].max())
-    last_us = batch_last if last_us is None else max(int(last_us), batch_last)
-    state.update((total, last_us))
-    yield pd.DataFrame({"series_id": [int(key[0])], "total": [total],
-                        "last_arrived_ts": [pd.Timestamp(last_us, unit="us")]})
-
-
-def _amax_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _frames(pdfs)
-    held, held_cmp, result_null, result = state.get if state.exists else (False, 0, True, 0)
-    cmp_null = rows["cmp_null"].to_numpy(dtype=bool)
-    cmp = rows["cmp"].to_numpy(dtype=np.int64)
-    pay_null = rows["pay_null"].to_numpy(dtype=bool)
-    pay = rows["pay"].to_numpy(dtype=np.int64)
-    start = 0
-    if cmp_null.any():
-        r = int(np.flatnonzero(cmp_null)[-1])
-        held, held_cmp, result_null, result = False, 0, bool(pay_null[r]), int(pay[r])
-        start = r + 1
-    if start < len(rows):
-        tail = cmp[start:]
-        best = int(tail.max())
-        if not held or best >= held_cmp:
-            # ties go to the later row: the last position holding the maximum
-            idx = start + int(len(tail) - 1 - np.argmax(tail[::-1] == best))
-            held, held_cmp, result_null, result = True, best, bool(pay_null[idx]), int(pay[idx])
-    state.update((bool(held), int(held_cmp), bool(result_null), int(result)))
-    yield pd.DataFrame({"series_id": [int(key[0])],
-                        "result": pd.array([None if result_null else result], dtype="Int64"),
-                        "held_max": pd.array([held_cmp if held else None], dtype="Int64")})
-
-
-def _inputs(stream: DataFrame, cols: dict) -> DataFrame:
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return stream.select("series_id", *ORDER, F.timestamp_diff("MICROSECOND", epoch, F.col("arrived_ts")).alias("arrived_us"),
-                         *[c.alias(n) for n, c in cols.items()])
-
-
-def counter_updates(stream: DataFrame, increment: str = "increment") -> DataFrame:
-    """Per series and micro-batch: the counter after the batch and the latest arrival."""
-    inp = _inputs(stream, {"inc_null": F.col(increment).isNull(),
-                           "inc": F.coalesce(F.col(increment), F.lit(0))})
-    return inp.groupBy("series_id").applyInPandasWithState(
-        _counter_fold, COUNTER_OUT, COUNTER_STATE, "update", GroupStateTimeout.NoTimeout)
-
 
-def assoc_max_updates(stream: DataFrame, cmp: str = "cmp_int", payload: str = "payload_int") -> DataFrame:
-    """Per series and micro-batch: the running arg-max after the batch and the held maximum."""
-    inp = _inputs(stream, {"cmp_null": F.col(cmp).isNull(), "cmp": F.coalesce(F.col(cmp), F.lit(0)),
-                           "pay_null": F.col(payload).isNull(), "pay": F.coalesce(F.col(payload), F.lit(0))})
-    return inp.groupBy("series_id").applyInPandasWithState(
-        _amax_fold, AMAX_OUT, AMAX_STATE, "update", GroupStateTimeout.NoTimeout)
+from keystride.functions.running import after_last_reset
+
+ORDER = ("arrived_ts", "seq", "reading_id")
+
+COUNTER_STATE = "series_id LONG, total LONG, last_arrived_ts TIMESTAMP_NTZ"
+AMAX_STATE = "series_id LONG, result LONG, held_max LONG"
+
+
+def counter_state(before: DataFrame, batch: DataFrame, increment: str = "increment") -> DataFrame:
+    """The counter of every series after ``batch``, from its state ``before``."""
+    tail = after_last_reset(batch, F.col(increment).isNull(), ORDER, ["series_id"])
+    # the latest row is never before the last reset
+    new = tail.groupBy("series_id").agg(F.sum(increment).alias("_sum"), F.max("_last_reset").isNotNull().alias("_reset"),
+                                        F.max("arrived_ts").alias("_arrived"))
+    kept = F.when(F.col("_reset"), 0).otherwise(F.coalesce("total", F.lit(0)))
+    return before.join(new, "series_id", "full").select(
+        "series_id", (kept + F.coalesce("_sum", F.lit(0))).cast("long").alias("total"),
+        F.greatest("last_arrived_ts", "_arrived").alias("last_arrived_ts"))
+
+
+def assoc_max_state(before: DataFrame, batch: DataFrame, cmp: str = "cmp_int", payload: str = "payload_int") -> DataFrame:
+    """The running arg-max of every series after ``batch``; ``held_max`` is NULL while no pair is held."""
+    tail = after_last_reset(batch, F.col(cmp).isNull(), ORDER, ["series_id"])
+    pair = F.struct(F.col(cmp).alias("c"), *ORDER, F.col(payload).alias("p"))
+    # a NULL compare value is left only in the row of the last reset
+    new = tail.groupBy("series_id").agg(
+        F.max(F.when(F.col(cmp).isNotNull(), pair)).alias("_best"), F.max("_last_reset").isNotNull().alias("_reset"),
+        F.max(F.when(F.col(cmp).isNull(), F.col(payload))).alias("_alone"))
+    empty = F.col("_reset") | F.col("held_max").isNull()
+    taken = F.col("_best").isNotNull() & (empty | (F.col("_best.c") >= F.col("held_max")))
+    return before.join(new, "series_id", "full").select(
+        "series_id", F.when(taken, F.col("_best.p")).when(F.col("_reset"), F.col("_alone")).otherwise(F.col("result")).alias("result"),
+        F.when(taken, F.col("_best.c")).when(~F.col("_reset") | F.col("_reset").isNull(), F.col("held_max")).alias("held_max"))

@@ -89,3 +89,9 @@ def test_deeply_nested_arrays_keep_their_elements():
     good = ['[]', '{}', ' [1, -2.5e3, "a,]", null, {"k": [true], "l": {}}] ', '"x"', "3"]
     bad = ['', '[', ']', '[1,]', '[,1]', '{"a"}', '{"a":}', '{1:2}', '{"a":1,}', '[1 2]', '[1]]', '["a]', '[}', '[01]', '[NaN]', '1,2', '[1:2]']
     assert all(map(_deep_json, good)) and not any(map(_deep_json, bad))
+
+
+def test_ordered_collect_joins_by_a_separator(spark):
+    df = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (1, 3, None), (2, 1, None)], "g int, o int, v string")
+    got = {r.g: (r.n, r.payloads) for r in A.ordered_collect(df, "v", ["o"], ["g"], sep="; ").collect()}
+    assert got == {1: (3, "a; b"), 2: (1, "")}

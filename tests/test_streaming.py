@@ -6,7 +6,7 @@ import uuid
 import pandas as pd
 import pyarrow.parquet as pq
 
-from keystride.jobs import running as batch
+from keystride.jobs import reports
 from keystride.sources.tables import read_table
 from keystride.streaming import jobs as S
 
@@ -66,3 +66,16 @@ def test_skipped_rows_and_stream_crawl_partition_the_workset(spark, odd_dir):
     skipped = S.skipped_late_items(spark, odd_dir).count()
     processed = S.stream_crawl(spark, odd_dir).groupBy().sum("rows").first()[0] or 0
     assert skipped + processed == work.count()
+
+
+def test_stream_ingest_equals_batch_ingest(spark, odd_dir):
+    def rows(df):
+        return sorted(map(repr, df.select(*S.WORK_COLUMNS).collect()))
+    assert rows(S.stream_workset_ingest(spark, odd_dir)) == rows(reports.workset_ingest(spark, odd_dir))
+
+
+def test_stream_checkpoint_state_equals_latest_rows(spark, odd_dir):
+    log = read_table(spark, odd_dir, "crawl_iteration").dropDuplicates(["job_id", "iteration_num"]).toPandas()
+    expected = {int(j): (int(g.iteration_num.max()), len(g)) for j, g in log.groupby("job_id")}
+    got = {r.job_id: (r.last_iteration_num, r.chunks) for r in S.stream_checkpoint_state(spark, odd_dir).collect()}
+    assert got == expected
