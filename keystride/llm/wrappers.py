@@ -1,26 +1,20 @@
 """Extract the main text of web pages with wrappers learned per host.
 
-A wrapper is a regular expression without alternatives over the text slots of a host's
-pages: the places, named by their enclosing elements, where text stands.  It starts as
-one page's slots and is aligned with one more page at a time.  A slot that neighbours
-repeat becomes a repeated group, one that some page lacks becomes optional, and one whose
-text never changes is part of the template.  Every task aligns the pages it reads, and
-the few wrappers of a host are then aligned with each other.
+A host's wrapper is what its pages have in common: the texts that stand on most of them in
+the same slot, the place named by the enclosing elements.  Texts are counted one by one over
+all pages of the host, so a slot may hold fixed text next to text that changes.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and comments are known by
 their elements and names.  If a page has an article, its slots are the main text; if not,
-the main text is every other slot that isn't template.
+the main text is everything else that isn't part of the wrapper.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Collection, Iterator
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +26,8 @@ from keystride.llm.urls import host_and_path
 
 ship_by_value(__name__)
 
-#: Pages a host must have before unchanging text counts as template, and hosts a task keeps in mind.
-TEMPLATE_PAGES, HOSTS = 20, 20_000
+#: Pages a host must have before text that most of them share counts as its wrapper.
+TEMPLATE_PAGES = 20
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|svg|textarea|select|iframe|title|button)\b.*?(?:</(?P=raw)\s*>|\Z)
@@ -111,82 +105,52 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
     yield from block()
 
 
-def page_wrapper(found: list[tuple[str, str]]) -> list[list]:
-    """A page's slots as a wrapper: [slot, quantifier, fixed text's hash or ''], neighbours folded."""
-    items: list[list] = []
-    for slot, line in found:
-        if items and items[-1][0] == slot:
-            items[-1][1:] = ["+", ""]
-        else:
-            items.append([slot, "", xxhash.xxh64_hexdigest(line)])
-    return items
-
-
-_QUANTIFIERS = {"": 0, "?": 1, "+": 2, "*": 3}
-
-
-def align(left: list[list], right: list[list]) -> list[list]:
-    """The wrapper of all pages that either wrapper describes."""
-    a, b = [x[0] for x in left], [x[0] for x in right]
-    runs = [("equal", 0, len(a), 0, len(b))] if a == b else SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
-    merged = []
-    for kind, i, j, k, m in runs:
-        if kind == "equal":
-            for x, y in zip(left[i:j], right[k:m], strict=True):
-                quantifier = "".join(q for q, n in _QUANTIFIERS.items() if n == _QUANTIFIERS[x[1]] | _QUANTIFIERS[y[1]])
-                merged.append([x[0], quantifier, x[2] if x[2] == y[2] else ""])
-        else:
-            merged.extend([s, "?" if q in ("", "?") else "*", fixed] for s, q, fixed in left[i:j] + right[k:m])
-    # optional neighbours for one slot are one repeated slot
-    folded: list[list] = []
-    for item in merged:
-        if folded and folded[-1][0] == item[0]:
-            folded[-1][1:] = ["*" if {folded[-1][1], item[1]} <= {"?", "*"} else "+", ""]
-        else:
-            folded.append(item)
-    return folded
-
-
-def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, tuple[int, list]] = {}
-
-    def emit() -> pa.RecordBatch:
-        rows = [(h, n, json.dumps(w)) for h, (n, w) in known.items()]
-        known.clear()
-        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
-                                           pa.array([r[2] for r in rows], pa.string())], ["host", "pages", "wrapper"])
+def _is_open(slot: str) -> bool:
+    """Whether the host's other pages decide if a slot's text is main text: neither boilerplate, article nor links alone."""
+    return slot[0] == "1" and slot[-1] != "@"
 
-    for batch in batches:
-        for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            wrapper = page_wrapper(list(slots(page.as_py() or "")))
-            count, before = known.get(host, (0, wrapper))
-            known[host] = count + 1, align(before, wrapper) if count else wrapper
-            if len(known) > HOSTS:
-                yield emit()
-    yield emit()
+
+def _mark(slot: str, line: str) -> int:
+    """A signed 64-bit hash of a text and its slot."""
+    return int.from_bytes(xxhash.xxh64_digest(f"{slot}\0{line}"), "big", signed=True)
 
 
-def _join(group: pd.DataFrame) -> pd.DataFrame:
-    wrapper = None
-    for text in group["wrapper"].drop_duplicates():
-        wrapper = json.loads(text) if wrapper is None else align(wrapper, json.loads(text))
-    return pd.DataFrame({"host": group["host"].iloc[:1], "pages": [group["pages"].sum()], "wrapper": [json.dumps(wrapper)]})
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hosts, marks = [], []
+        for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+            # a null mark counts the page itself
+            found = [None, *{_mark(slot, line) for slot, line in slots(page.as_py() or "") if _is_open(slot)}]
+            hosts += [host] * len(found)
+            marks += found
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(marks, pa.int64())], ["host", "mark"])
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, pages, wrapper as JSON) from rows of (host, html).
+    """(host, wrapper) from rows of (host, html), for hosts with at least ``TEMPLATE_PAGES`` pages.
 
-    A host's group holds at most one partial wrapper for each task and flush, not its pages.
+    The wrapper lists the marks of all texts that stand on more than half of the host's pages, so it
+    has fewer than twice as many entries as an average page has texts.
     """
-    partial = pages.select("host", "html").mapInArrow(_learn, "host string, pages long, wrapper string")
-    return partial.groupBy("host").applyInPandas(_join, "host string, pages long, wrapper string")
+    marks = pages.select("host", "html").mapInArrow(_marks, "host string, mark long")
+    # texts on fewer pages can't be on most pages of any host that counts
+    counts = stored(marks.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("held")).where(
+        F.col("held") > TEMPLATE_PAGES // 2), "wrapper-counts")
+    hosts = counts.where(f"mark IS NULL AND held >= {TEMPLATE_PAGES}").select(F.col("host").alias("_host"), F.col("held").alias("pages"))
+    fixed = counts.where("mark IS NOT NULL").join(hosts, F.col("host") == F.col("_host")).where("held * 2 > pages")
+    return fixed.groupBy("host").agg(F.collect_list("mark").alias("wrapper"))
 
 
-def main_text(page: str, template: frozenset[str]) -> str:
-    """The main text of a page; ``template`` holds the slots whose text never changes on its host."""
+def main_text(page: str, wrapper: Collection[int]) -> str:
+    """The main text of a page; ``wrapper`` holds the marks of texts that most pages of its host have."""
     found = list(slots(page))
     article = [line for slot, line in found if slot[0] == "2"]
-    return "\n\n".join(article or [line for slot, line in found if slot[0] == "1" and slot[-1] != "@" and slot not in template])
+    if article:
+        return "\n\n".join(article)
+    others = [(slot, line) for slot, line in found if _is_open(slot)]
+    own = [line for slot, line in others if _mark(slot, line) not in wrapper] if wrapper else []
+    # a page that the host serves under many addresses has no text of its own, and keeps all
+    return "\n\n".join(own or [line for _, line in others])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -201,20 +165,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrappers = stored(learn_wrappers(placed).withColumnRenamed("host", "_host"), "wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates: dict[str, frozenset] = {}
         for batch in batches:
-            texts = []
-            for page, count, wrapper in zip(batch["html"], batch["pages"].to_pylist(), batch["wrapper"].to_pylist(), strict=True):
-                if wrapper not in templates:
-                    if len(templates) > 1_000:
-                        templates.clear()
-                    fixed = [s for s, _, text in json.loads(wrapper) if text] if count >= TEMPLATE_PAGES else []
-                    templates[wrapper] = frozenset(fixed)
-                texts.append(main_text(page.as_py() or "", templates[wrapper]))
+            texts = [main_text(page.as_py() or "", frozenset(wrapper.as_py() or ()))
+                     for page, wrapper in zip(batch["html"], batch["wrapper"], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
                                               pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    joined = placed.join(wrappers, F.col("host") == F.col("_host")).select("page_id", "url", "html", "pages", "wrapper")
+    joined = placed.join(wrappers, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "wrapper")
     return joined.mapInArrow(run, "page_id long, url string, text string, n_chars long")
 
 

@@ -144,6 +144,19 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in wrappers.extract_text(pages).collect()} == {1: "A & B\n\none two\n\nthree", 2: "", 3: "plain <"}
 
 
+def test_only_text_of_most_pages_is_template(spark):
+    # made-up pages of one host without an article
+    pages = [f"<div>Our shop</div><h1>Title {i}</h1><p>First {i}</p><p>Second {i}</p><p>Write to us</p>" for i in range(24)]
+    pages[7] = "<div>Our shop</div><h1>Title 7</h1><p>First 7</p><blockquote>Quote</blockquote><p>Last 7</p>"
+    rows = [(i, f"http://h/{i}", p) for i, p in enumerate(pages)]
+    # the same page under many addresses keeps its text
+    rows += [(100 + i, f"http://copies/{i}", "<p>One</p><p>Two</p>") for i in range(24)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    expected = {i: f"Title {i}\n\nFirst {i}\n\nSecond {i}" for i in range(24)} | {100 + i: "One\n\nTwo" for i in range(24)}
+    expected[7] = "Title 7\n\nFirst 7\n\nQuote\n\nLast 7"
+    assert {r.page_id: r.text for r in wrappers.extract_text(frame).collect()} == expected
+
+
 def test_top_products(spark):
     rows = [(i, [_RANDOM.uniform(-1, 1) for _ in range(3)]) for i in range(150)] + [(200, None), (201, [float("nan")] * 3), (202, [None] * 3)]
     vectors = spark.createDataFrame(rows + [(300 + i, v) for i, v in rows[:20]], "vec_id long, embedding array<double>")
