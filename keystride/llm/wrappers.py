@@ -40,6 +40,8 @@ _NO_CONTENT = frozenset("nav aside footer header form head fieldset dialog".spli
 _BOILERPLATE = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo
     cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related search share
     sharing sidebar social sponsor sponsored subscribe""".split())
+#: Names of containers whose articles are seldom the page's own.
+_OF_OTHERS = frozenset("ad ads advert advertisement adverts comment comments disqus promo related sponsor sponsored".split())
 _SPACE = re.compile(r"\s+")
 _CLOSED_BY_BLOCK = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"])
 
@@ -51,7 +53,10 @@ def _short(path: str) -> str:
 def slots(page: str) -> Iterator[tuple[str, str]]:
     """(slot, text) of every block of text in page order.
 
-    A slot begins with 0 for boilerplate, 1 for other text and 2 for text of an article.
+    A slot begins with 0 for boilerplate, 1 for other text and 2 for text of an article.  Names alone
+    don't make an article boilerplate, since layout containers bear them too: an article in a container
+    with such a name is an article, or begins with 3 if the name speaks of comments, adverts or related
+    pages.  In containers known by name only, slots begin with - or, for the latter names, with =.
     """
     stack, text, at = [("", "1", "")], [], 0  # tag, level, path
     linked = plain = 0
@@ -94,12 +99,15 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
             _, level, path = stack[-1]
             names = " ".join(map("".join, _NAMES.findall(token["attrs"]))).lower()
             article = tag in ("article", "main")
-            if tag in _NO_CONTENT and not (level == "2" and tag == "header"):
-                level = "0"
-            elif tag not in ("html", "body") and not article and not _BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", names)):
+            named = _BOILERPLATE.intersection(re.split(r"[^a-z]+", names))
+            if level in "23":
+                named -= {"header"}
+            if tag in _NO_CONTENT and not (level in "23" and tag == "header"):
                 level = "0"
             elif article and level != "0":
-                level = "2"
+                level = "3" if level in "=3" else "2"
+            elif named and tag not in ("html", "body") and level != "0":
+                level = "=" if level in "=3" or named & _OF_OTHERS else "-"
             stack.append((tag, level, _short(f"{path}/{tag}.{names}" if names else f"{path}/{tag}")))
     text.append(page[at:])
     yield from block()
@@ -144,7 +152,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 def main_text(page: str, wrapper: Collection[int]) -> str:
     """The main text of a page; ``wrapper`` holds the marks of texts that most pages of its host have."""
     found = list(slots(page))
-    article = [line for slot, line in found if slot[0] == "2"]
+    article = [line for slot, line in found if slot[0] == "2"] or [line for slot, line in found if slot[0] == "3"]
     if article:
         return "\n\n".join(article)
     others = [(slot, line) for slot, line in found if _is_open(slot)]

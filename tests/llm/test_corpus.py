@@ -157,6 +157,18 @@ def test_only_text_of_most_pages_is_template(spark):
     assert {r.page_id: r.text for r in wrappers.extract_text(frame).collect()} == expected
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='content-sidebar-wrap'><article><p>Text</p></article><div class='sidebar'>Side</div></div>", "Text"),
+    ("<main><div class='content-sidebar-wrap'><article><p>Text</p></article></div></main>", "Text"),
+    ("<article><header class='entry-header'><h1>Head</h1></header><p>Text</p></article>", "Head\n\nText"),
+    ("<article><p>Text</p></article><div class='comments'><article><p>Reply</p></article></div>", "Text"),
+    ("<div class='has-comments'><article><p>Text</p></article></div>", "Text"),
+    ("<aside><article><p>Teaser</p></article></aside><p>Text</p>", "Text"),
+])
+def test_names_of_containers_keep_articles(page, text):
+    assert wrappers.main_text(page, ()) == text
+
+
 def test_top_products(spark):
     rows = [(i, [_RANDOM.uniform(-1, 1) for _ in range(3)]) for i in range(150)] + [(200, None), (201, [float("nan")] * 3), (202, [None] * 3)]
     vectors = spark.createDataFrame(rows + [(300 + i, v) for i, v in rows[:20]], "vec_id long, embedding array<double>")
