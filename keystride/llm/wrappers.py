@@ -30,6 +30,7 @@ ship_by_value(__name__)
 TEMPLATE_PAGES = 20
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
+    |<svg\b(?:[^<>"']|"[^"]*"|'[^']*')*+(?<=/)>
     |<(?P<raw>script|style|noscript|template|svg|textarea|select|iframe|title|button)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^<>"']|"[^"]*"|'[^']*')*+)>
     |<[!?/a-z][^>]*>""", re.I | re.S | re.X)

@@ -169,6 +169,12 @@ def test_names_of_containers_keep_articles(page, text):
     assert wrappers.main_text(page, ()) == text
 
 
+def test_self_closed_drawings_hide_no_text():
+    page = "<article><p>One <svg class='a/b' width=1 /> two</p><svg/><p>Three<svg viewBox='0 0 1 1'><title>Icon</title><path d='M0'/></svg></p></article>"
+    assert wrappers.main_text(page, ()) == "One two\n\nThree"
+    assert wrappers.main_text("<article><p>One</p><svg/><p>Two</p></article>", ()) == "One\n\nTwo"
+
+
 def test_top_products(spark):
     rows = [(i, [_RANDOM.uniform(-1, 1) for _ in range(3)]) for i in range(150)] + [(200, None), (201, [float("nan")] * 3), (202, [None] * 3)]
     vectors = spark.createDataFrame(rows + [(300 + i, v) for i, v in rows[:20]], "vec_id long, embedding array<double>")
