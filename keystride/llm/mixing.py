@@ -4,21 +4,19 @@ Every source gets a share of the word budget in proportion to its weight, but no
 source is repeated more than ``max_epochs`` times.  What a capped source cannot
 take goes to the others by weight, until no source is above its cap (capped
 water-filling).  A source's target is then met by whole repetitions of all its
-documents plus one partial repetition: the documents that come first in a seeded
-random order as long as they fit, and a few that close the gap.
+documents plus one partial repetition: in a seeded random order, every document that
+still fits is taken.  What is missing in the end is less than any document left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.llm._tables import stored, word_count
 from keystride.operators.ranking import with_global_position, with_weighted_rank
 
 SEED = 20_240_607
-#: Documents that may close a source's gap.
-CLOSING = 3
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -52,6 +50,31 @@ def water_fill(sources: DataFrame, max_epochs: float, budget: float | None = Non
     return sources.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)))
 
 
+def fill_gaps(docs: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``_extra``: 1 for the documents that fill their source's ``_gap``, else 0.
+
+    In the given order, which starts with the source, a document is taken if its ``_weight`` fits
+    into what is left.  Each pass takes the documents up to the first that doesn't fit and leaves
+    out all that are larger than the rest of the gap, so in random order a few passes suffice.
+    """
+    fits = (F.col("_weight") > 0) & (F.col("_weight") <= F.col("_gap"))
+    passed = stored(docs.withColumn("_extra", F.when(~fits, 0)), "mix-drawn")
+    settled = passed.where("_extra IS NOT NULL")
+    while not (waiting := passed.where("_extra IS NULL")).isEmpty():
+        ranked = with_weighted_rank(waiting, order, "_weight", "_rank")
+        # one row per source, as are the gaps
+        starts = stored(ranked.groupBy(F.col("source").alias("_source")).agg(F.min("_rank").alias("_start")), "mix-starts")
+        placed = ranked.join(starts, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        placed = placed.withColumn("_inside", F.col("_rank") - F.col("_start") + F.col("_weight") <= F.col("_gap"))
+        gaps = stored(placed.groupBy(F.col("source").alias("_source")).agg(
+            (F.max("_gap") - F.sum(F.when(F.col("_inside"), F.col("_weight")).otherwise(0))).alias("_left")), "mix-gaps")
+        placed = placed.join(gaps, F.col("source").eqNullSafe(F.col("_source")))
+        extra = F.when(F.col("_inside"), 1).when(F.col("_weight") > F.col("_left"), 0)
+        passed = stored(placed.withColumn("_extra", extra).withColumn("_gap", F.col("_left")).select(*passed.columns), "mix-drawn")
+        settled = settled.unionByName(passed.where("_extra IS NOT NULL"))
+    return settled
+
+
 def mix(docs: DataFrame, weights=cyclic_weights, max_epochs: float = 3.0, budget: float | None = None,
         seed: int = SEED) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target, copies, taken.
@@ -75,28 +98,8 @@ def mix(docs: DataFrame, weights=cyclic_weights, max_epochs: float = 3.0, budget
     drawn = joined.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id"))
     keyed = drawn.groupBy(*order, "source_size", "target", "_whole", "_missing").agg(F.count(F.lit(1)).alias("_rows"))
     keyed = keyed.withColumn("_weight", F.col("size") * F.col("_rows"))
-    placed = with_weighted_rank(keyed, order, "_weight", "_rank")
-    before = Window.orderBy(F.col("_source").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    # one row per source
-    starts = targets.select("_source", F.coalesce(F.sum("source_size").over(before), F.lit(0)).alias("_start"))
-    placed = placed.join(starts, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    end = F.col("_rank") - 1 - F.col("_start") + F.col("_weight")
-    placed = stored(placed.withColumn("_inside", end <= F.col("_missing")), "mix-drawn")
-    gaps = placed.groupBy(F.col("source").alias("_source")).agg(
-        (F.max("_missing") - F.sum(F.when(F.col("_inside"), F.col("_weight")).otherwise(0))).alias("_gap"))
-    # then, a few times over, the largest document of each source that still fits
-    row = F.struct("_weight", "_draw", "doc_id", "size")
-    gaps = stored(gaps.withColumn("_more", F.array().cast("array<struct<_weight:long,_draw:long,doc_id:long,size:long>>")), "mix-gaps")
-    for _ in range(CLOSING):
-        fitting = placed.where("NOT _inside AND _weight > 0").join(gaps, F.col("source").eqNullSafe(F.col("_source"))).where(
-            (F.col("_weight") <= F.col("_gap")) & ~F.array_contains("_more", row))
-        best = fitting.groupBy(F.col("_source").alias("_of")).agg(F.max(row).alias("_best"))
-        gaps = stored(gaps.join(best, F.col("_source").eqNullSafe(F.col("_of")), "left").select(
-            "_source", (F.col("_gap") - F.coalesce("_best._weight", F.lit(0))).alias("_gap"),
-            F.array_compact(F.array_append("_more", F.col("_best"))).alias("_more")), "mix-gaps")
-    placed = placed.join(gaps, F.col("source").eqNullSafe(F.col("_source")))
-    extra = ((F.col("_weight") > 0) & (F.col("_inside") | F.array_contains("_more", row))).cast("long")
-    placed = placed.withColumn("copies", F.col("_whole") + extra)
+    placed = fill_gaps(keyed.withColumnRenamed("_missing", "_gap"), order)
+    placed = placed.withColumn("copies", F.col("_whole") + F.col("_extra"))
     return placed.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows")))).select(
         "doc_id", "source", "size", "source_size", "target", "copies",
         (F.col("copies") * F.col("size")).alias("taken"))

@@ -115,6 +115,13 @@ def test_mix_respects_caps(docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_meets_targets_beside_a_huge_document(spark):
+    rows = [(1_000 * s + i, str(s), "word " * (4_000 if i == 0 else 20)) for s in range(8) for i in range(101)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix(docs, budget=8_000.0).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(mixed) == 8 and all(0 <= r.target - r.taken < 20 for r in mixed)
+
+
 def test_pieces_round_trip(docs, empty):
     got = {r.doc_id: r for r in pieces.encode_texts(docs).collect()}
     assert [got[i].decoded for i in range(len(TEXTS))] == [t or "" for t in TEXTS]
