@@ -66,7 +66,10 @@ def exact_groups(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text."""
+    """``docs`` with one row for each distinct text, if doc_id is unique and never null.
+
+    Rows without a doc_id are dropped, and of rows that share one at most one stays, even if their texts differ.
+    """
     kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
 

@@ -106,7 +106,10 @@ def mix(docs: DataFrame, weights=cyclic_weights, max_epochs: float = 3.0, budget
 
 
 def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The mixed corpus itself: each document as many times as ``mixed`` says."""
+    """The mixed corpus itself: each document as many times as ``mixed`` says.
+
+    Rows without a doc_id are dropped.  Rows that share one all appear as often as the most frequent of them.
+    """
     copies = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
     joined = docs.join(copies, F.col("doc_id") == F.col("_id"))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(

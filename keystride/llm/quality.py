@@ -127,7 +127,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FR
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score too low."""
+    """``docs`` without the documents that score too low.
+
+    Rows without a doc_id are dropped.  Rows that share one all stay if any of them scores high enough.
+    """
     kept = score_quality(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_id"))
     return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
 

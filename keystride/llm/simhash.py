@@ -171,7 +171,10 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = M
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Rows without a doc_id are dropped, and of rows that share one at most one stays, even if their texts differ.
+    """
     kept = near_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
     return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
 

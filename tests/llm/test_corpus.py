@@ -122,6 +122,15 @@ def test_mix_meets_targets_beside_a_huge_document(spark):
     assert len(mixed) == 8 and all(0 <= r.target - r.taken < 20 for r in mixed)
 
 
+def test_stages_decide_by_id(spark):
+    rows = [(1, "s", _prose(50)), (1, "s", _prose(50)), (2, "s", _prose(50)), (None, "s", _prose(50))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    mixed = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (None, 1)], "doc_id long, copies long")
+    kept = [quality.drop_low_quality(docs, labels), exact.drop_exact_copies(docs), simhash.drop_near_copies(docs), mixing.apply_mix(docs, mixed)]
+    assert [sorted(r.doc_id for r in k.collect()) for k in kept] == [[1, 1, 2], [1, 2], [1, 2], [1, 1, 1, 1, 2]]
+
+
 def test_pieces_round_trip(docs, empty):
     got = {r.doc_id: r for r in pieces.encode_texts(docs).collect()}
     assert [got[i].decoded for i in range(len(TEXTS))] == [t or "" for t in TEXTS]
