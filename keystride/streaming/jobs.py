@@ -8,43 +8,66 @@ is the final state read back from the sink.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.jobs._common import KEYS
-from keystride.plans.crawl import new_process_id
 from keystride.session import new_run_dir
-from keystride.sources.tables import SCHEMAS, read_table
+from keystride.sources.tables import SCHEMAS, read_or_empty, read_table
 from keystride.streaming import crawl as C
 from keystride.streaming import state as S
-from keystride.streaming.sinks import carry_state, latest_state, run_available, stream_table, write_batch
+from keystride.streaming.arrivals import latest_days, summarise_days
+from keystride.streaming.sinks import latest_state, run_available, stream_table, write_batch
 
 
 def stream_counter(spark: SparkSession, base: str, run: str | None = None, max_files: int | None = None) -> DataFrame:
     """Resettable counter per series over the reading stream, carried across batches."""
     run = run or new_run_dir(spark, "stream_counter")
-    readings = stream_table(spark, base, "reading", max_files).dropDuplicates(["reading_id"])
-    run_available(readings, f"{run}/checkpoint", carry_state(f"{run}/updates", S.COUNTER_STATE, S.counter_state))
-    return latest_state(spark, f"{run}/updates")
+    run_available(stream_table(spark, base, "reading", max_files), f"{run}/checkpoint",
+                  summarise_days(run, SCHEMAS["reading"], S.counter_days))
+    return S.counter_totals(latest_days(spark, f"{run}/updates", S.COUNTER_DAYS))
 
 
 def stream_assoc_max(spark: SparkSession, base: str, run: str | None = None,
                      max_files: int | None = None) -> DataFrame:
     """Running integer arg-max per series over the reading stream, held pair in state."""
     run = run or new_run_dir(spark, "stream_assoc_max")
-    readings = stream_table(spark, base, "reading", max_files).dropDuplicates(["reading_id"])
-    run_available(readings, f"{run}/checkpoint", carry_state(f"{run}/updates", S.AMAX_STATE, S.assoc_max_state))
-    return latest_state(spark, f"{run}/updates")
+    run_available(stream_table(spark, base, "reading", max_files), f"{run}/checkpoint",
+                  summarise_days(run, SCHEMAS["reading"], S.assoc_max_days))
+    return S.assoc_max_results(latest_days(spark, f"{run}/updates", S.AMAX_DAYS))
 
 
-def stream_crawl(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+def stream_crawl(spark: SparkSession, base: str, run: str | None = None, max_files: int | None = None) -> DataFrame:
     """Forward-only crawl of the work stream: keys beyond the checkpoint are handled."""
-    run = run or new_run_dir(spark, "stream_crawl")
-    handle = C.forward_only_batch(list(KEYS), "arrived_ts", f"{run}/target", f"{run}/log", f"{run}/quarantine",
-                                  job_id=1, process_id=new_process_id())
-    run_available(stream_table(spark, base, "work_item"), f"{run}/checkpoint", handle)
-    target = spark.read.parquet(f"{run}/target")
-    return target.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows"), F.min("arrived_ts").alias("first_arrived_ts"))
+    crawl = C.ForwardCrawl(run or new_run_dir(spark, "stream_crawl"), KEYS, SCHEMAS["work_item"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = crawl.land(batch, batch_id)
+        if days:
+            crawl.advance(batch.sparkSession, batch_id, first=days[0])
+
+    run_available(stream_table(spark, base, "work_item", max_files), f"{crawl.run}/checkpoint", handle)
+    return crawl.processed(spark).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("arrived_ts").alias("first_arrived_ts"))
+
+
+RESTART_DAY = dt.date(2026, 3, 17)
+
+
+def stream_crawl_restart(spark: SparkSession, base: str, run: str | None = None, stop: dt.date | None = RESTART_DAY) -> DataFrame:
+    """Checkpoints of a forward-only stream crawl that stopped before 2026-03-17 and was started again.
+
+    The second run knows only what the first one stored.  Without ``stop`` one run crawls everything."""
+    crawl = C.ForwardCrawl(run or new_run_dir(spark, "stream_crawl_restart"), KEYS, SCHEMAS["work_item"])
+    run_available(stream_table(spark, base, "work_item"), f"{crawl.run}/checkpoint", crawl.land)
+    if stop is not None:
+        crawl.advance(spark, 1, until=stop)
+    crawl.advance(spark, 2)
+    return crawl.log(spark).where("iteration_num IS NOT NULL").select(
+        "iteration_num", "resume_iteration_num", F.col("version").cast("int").alias("run"), "arrival_day", "chunk_last_tuple",
+        "key_count", "row_count")
 
 
 def skipped_late_items(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +101,10 @@ def stream_workset_ingest(spark: SparkSession, base: str, run: str | None = None
             batch.unpersist()
 
     run_available(deduped, f"{run}/checkpoint", sink)
-    return spark.read.parquet(f"{run}/work_item").select(*WORK_COLUMNS)
+    return read_or_empty(spark, f"{run}/work_item", SCHEMAS["work_item"]).select(*WORK_COLUMNS)
+
+
+CHECKPOINT_STATE = "job_id LONG, last_iteration_num LONG, last_tuple STRING, last_logged_ts TIMESTAMP_NTZ, chunks LONG"
 
 
 def stream_checkpoint_state(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
@@ -95,4 +121,4 @@ def stream_checkpoint_state(spark: SparkSession, base: str, run: str | None = No
                                  F.col("_l")["logged_ts"].alias("last_logged_ts"), "chunks"), f"{run}/state", batch_id)
 
     run_available(state, f"{run}/checkpoint", sink, mode="complete")
-    return latest_state(spark, f"{run}/state")
+    return latest_state(spark, f"{run}/state", CHECKPOINT_STATE)

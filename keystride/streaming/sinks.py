@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystride.sources.tables import SCHEMAS
+from keystride.sources.tables import SCHEMAS, read_or_empty
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -27,31 +27,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def latest_state(spark: SparkSession, path: str) -> DataFrame:
+def latest_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The state table that the highest batch wrote.  Every batch writes a whole table of its
     own, so readers never find it half written, and a crash leaves the one before."""
-    rows = spark.read.parquet(path)
+    rows = read_or_empty(spark, path, f"{schema}, batch_id LONG")
     last = rows.agg(F.max("batch_id")).first()[0]
     return rows.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def carry_state(path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes ``merge(state before, batch)``.  A replayed batch
-    starts from the same state as the first time."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id:
-            before = spark.read.schema(f"{schema}, batch_id LONG").parquet(path).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-        else:
-            before = spark.createDataFrame([], schema)
-        batch.persist()
-        try:
-            write_batch(merge(before, batch), path, batch_id)
-        finally:
-            batch.unpersist()
-    return sink
-
-
 def run_available(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
                   path: str | None = None, mode: str = "append") -> None:
     """Process everything available now and stop, keeping progress in ``checkpoint``.
