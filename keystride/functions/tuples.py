@@ -141,8 +141,10 @@ def json_tuple_value(text: Column, index: int, key_type: str) -> Column:
     """Element ``index`` as a key column's type, NULL when it is no value of that type."""
     if key_type.upper() in _INTEGER_TYPES:
         return json_tuple_bigint(text, index).try_cast(key_type)
-    if key_type == "string":
-        return json_tuple_string(text, index)
+    if key_type in ("string", "date") or key_type.startswith("timestamp"):
+        return json_tuple_string(text, index).try_cast(key_type)
+    if key_type in ("float", "double"):
+        return json_tuple_number(text, index).cast(key_type)
     return F.try_variant_get(F.try_parse_json(text), f"$[{index}]", "string").try_cast(key_type)
 
 

@@ -15,7 +15,7 @@ Spark-first shape of the loop:
   ``(job_id, chunk_no)``, so a repeated chunk replaces its rows; the checkpoint
   rows are appended afterwards.  A crash between the two repeats the wave on
   the next run without duplicating output.
-* The deadline is tested before each wave and the throttle sleeps between waves.
+* The deadline is tested before each wave, and a job rests between its waves.
 
 Assumptions: one writer per job and a workset that does not change during a run.
 """
@@ -28,13 +28,14 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride.functions.tuples import (
-    json_tuple_order_key, json_tuple_value, key_range_condition, key_tuple_json,
+    json_tuple_order_key, json_tuple_value, key_range_condition, key_tuple_json, tuple_gt, tuple_lt,
 )
 from keystride.operators.keys import chunk_summary, label_rows
 from keystride.operators.ranking import rank_with_bounds
@@ -43,6 +44,8 @@ from keystride.sources.tables import LOG_COLUMNS, append_log, read_log
 
 #: Ranks per block when keys are joined to the ranges that hold them.
 RANK_BLOCK = 16_384
+#: Folder of a target that was created without rows; readers of the rows skip it.
+_SCHEMA = "_schema"
 #: Chunks of every job committed at a time, unless the caller says otherwise.
 CHUNKS_PER_WAVE = 4096
 
@@ -173,20 +176,42 @@ def resume_frame(jobs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _chunk_log_rows(summary: DataFrame, keys: Sequence[str], offsets: DataFrame, process_id: int,
-                    started: _dt.datetime, fetched: _dt.datetime, logged: _dt.datetime) -> DataFrame:
+                    started: _dt.datetime, fetched: _dt.datetime, logged: _dt.datetime,
+                    encode: Callable[..., Column]) -> DataFrame:
     it = F.col("chunk_no") + F.col("iteration_offset")
     return (summary.join(offsets, "job_id")
             .select("job_id", it.alias("iteration_num"),
                     F.when(it > 1, it - 1).cast("bigint").alias("resume_iteration_num"),
-                    key_tuple_json(*[F.col(f"last_{k}") for k in keys]).alias("chunk_last_tuple"),
+                    encode(*[F.col(f"last_{k}") for k in keys]).alias("chunk_last_tuple"),
                     F.lit(str(process_id)).cast("decimal(20,0)").alias("process_id"),
                     _ntz(started).alias("started_ts"),
                     _ntz(fetched).alias("fetched_ts"),
                     _ntz(logged).alias("logged_ts")))
 
 
+def _placed(out: DataFrame, chunks_per_partition: int, offsets: DataFrame | None, process_id: int | None) -> tuple[DataFrame, list[str]]:
+    """Handler output with its partition columns, and their names."""
+    if offsets is None:
+        out = out.withColumn("iteration_offset", F.lit(0).cast("bigint"))
+    else:
+        out = out.join(offsets, "job_id")
+    parts = ["job_id", "chunk_no"]
+    if chunks_per_partition > 1:
+        behind = F.pmod(F.col("chunk_no") - 1, F.lit(chunks_per_partition))
+        out = out.withColumn("chunk_block", (F.col("chunk_no") - behind + F.col("iteration_offset")).cast("bigint"))
+        parts = ["job_id", "chunk_block"]
+    if process_id is not None:
+        out, parts = out.withColumn("process", _process(F.lit(str(process_id)))), ["process", *parts]
+    return out.withColumn("chunk_no", (F.col("chunk_no") + F.col("iteration_offset")).cast("bigint")).drop("iteration_offset"), parts
+
+
+def _process(process_id: Column) -> Column:
+    """A process id as the name of a partition; the letter keeps it text when it is read back."""
+    return F.concat(F.lit("p"), process_id.cast("string"))
+
+
 def write_chunks(out: DataFrame, target_path: str, chunks_per_partition: int = 1,
-                 offsets: DataFrame | None = None) -> None:
+                 offsets: DataFrame | None = None, process_id: int | None = None) -> None:
     """Write handler output partitioned by ``(job_id, chunk_no)``, or by blocks of
     ``chunks_per_partition`` consecutive chunks (``chunk_block``), with dynamic partition
     overwrite: rewriting a chunk (with the rest of its block) replaces exactly its rows.
@@ -196,18 +221,9 @@ def write_chunks(out: DataFrame, target_path: str, chunks_per_partition: int = 1
     ``offsets`` (``job_id, iteration_offset``) turns the run's chunk numbers into the
     log's iteration numbers.  A block is named by its first iteration and counted from
     where the run resumed, so it never holds chunks of two runs, and a run that repeats
-    chunks after a crash writes the same blocks again."""
-    if offsets is None:
-        out = out.withColumn("iteration_offset", F.lit(0).cast("bigint"))
-    else:
-        out = out.join(offsets, "job_id")
-    if chunks_per_partition > 1:
-        behind = F.pmod(F.col("chunk_no") - 1, F.lit(chunks_per_partition))
-        out = out.withColumn("chunk_block", (F.col("chunk_no") - behind + F.col("iteration_offset")).cast("bigint"))
-        parts = ["job_id", "chunk_block"]
-    else:
-        parts = ["job_id", "chunk_no"]
-    out = out.withColumn("chunk_no", (F.col("chunk_no") + F.col("iteration_offset")).cast("bigint")).drop("iteration_offset")
+    chunks after a crash writes the same blocks again.  With ``process_id`` every process has
+    partitions of its own, for :func:`committed_table`."""
+    out, parts = _placed(out, chunks_per_partition, offsets, process_id)
     writer = out.hint("rebalance", *parts).write.partitionBy(*parts)
     if _exists(out.sparkSession, target_path):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target_path)
@@ -223,13 +239,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path: str,
               target_path: str | None = None,
-              handler: Callable[[DataFrame], DataFrame] | None = None,
+              handler: Callable[[DataFrame], DataFrame | dict[str, DataFrame]] | None = None,
               handler_input: str = "keys",
-              deadline: _dt.datetime | None = None, throttle_secs: float | None = None,
+              deadline: _dt.datetime | None = None, throttle_secs: float | DataFrame | None = None,
               chunks_per_wave: int | None = None, process_id: int | None = None,
               start_tuples: DataFrame | None = None,
               iteration_offsets: DataFrame | None = None,
-              partitions: int | None = None, chunks_per_partition: int = 1) -> CrawlResult:
+              partitions: int | None = None, chunks_per_partition: int = 1,
+              max_waves: int | None = None, committed: bool = False,
+              encode_key: Callable[..., Column] = key_tuple_json) -> CrawlResult:
     """Crawl every job in ``ranges`` over ``work`` and commit chunks in waves.
 
     ``ranges`` holds the remaining range of each job (see :func:`ranges_frame`).
@@ -238,23 +256,33 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
     first iteration of jobs that start from a bound.  ``handler`` receives either the
     chunk's distinct keys (``handler_input="keys"``: ``job_id, keys, row_count,
     chunk_no``) or its workset rows labelled with ``job_id`` and ``chunk_no``
-    (``"rows"``), and must return rows keeping ``job_id`` and ``chunk_no``.
-    A wave is ``chunks_per_wave`` chunks of every job (default :data:`CHUNKS_PER_WAVE`).
-    With ``chunks_per_partition > 1`` the sink is partitioned by blocks of chunks and
-    waves are rounded up to whole blocks, so every block is written by one wave.
+    (``"rows"``), and must return rows keeping ``job_id`` and ``chunk_no``, or several
+    such frames by name, each for a table of its own below ``target_path``.
+    A wave is ``chunks_per_wave`` chunks of every job (default :data:`CHUNKS_PER_WAVE`), and
+    the run stops after ``max_waves``.  With ``chunks_per_partition > 1`` the sink is partitioned by
+    blocks of chunks and waves are rounded up to whole blocks, so every block is written by one wave.
+    ``throttle_secs`` is the rest between two waves of a job: one number, or a frame
+    (``job_id, throttle_secs``) that lets every job rest by its own while others go on.
+    With ``committed`` the log also says which rows of the target count (see :func:`committed_table`).
+    ``encode_key`` turns a chunk's last key into the logged tuple.
     """
     spark = work.sparkSession
     pid = process_id if process_id is not None else new_process_id()
     started = _now()
     step = chunks_per_wave or CHUNKS_PER_WAVE
     step = -(-step // chunks_per_partition) * chunks_per_partition
-    # the numbered keys are stored by wave, so each wave reads only its own
     chunked = plan_chunks(work, ranges, keys, partitions).withColumn(
         "wave", F.floor((F.col("chunk_no") - 1) / F.lit(step)).cast("bigint"))
+    if isinstance(throttle_secs, DataFrame):
+        rests = throttle_secs.select("job_id", F.greatest(F.coalesce("throttle_secs", F.lit(0.0)), F.lit(0.0)).alias("rest"))
+        chunked = chunked.join(rests, "job_id")
+    else:
+        chunked = chunked.withColumn("rest", F.lit(float(throttle_secs or 0)))
+    # the numbered keys are stored by wave, so each wave reads only its own
     keys_path = new_run_dir(spark, "crawl-keys")
     chunked.write.partitionBy("wave").parquet(keys_path)
     chunked = spark.read.schema(chunked.schema).parquet(keys_path)
-    summary = materialize(chunk_summary(chunked, keys, by=["job_id"]))
+    summary = materialize(chunk_summary(chunked, keys, by=["job_id", "rest"]))
     fetched = _now()
     if iteration_offsets is None:
         iteration_offsets = ranges.select("job_id", F.lit(0).cast("bigint").alias("iteration_offset"))
@@ -268,42 +296,75 @@ def run_crawl(work: DataFrame, ranges: DataFrame, keys: Sequence[str], log_path:
             _ntz(_now()).alias("logged_ts"))
         if first.take(1):
             append_log(first, log_path)
-    total = summary.agg(F.max("chunk_no")).first()[0] or 0
-    done_to = 0
+
+    def sink(wave: int, ready: Column) -> None:
+        source = chunked.where((F.col("wave") == wave) & ready).drop("wave", "rest")
+        if handler_input == "rows":
+            source = label_rows(_between(work, source, keys), source.select("job_id", *keys, "chunk_no"), keys, by=["job_id"])
+        out = handler(source)
+        for name, frame in (out if isinstance(out, dict) else {"": out}).items():
+            path = f"{target_path}/{name}".rstrip("/")
+            if wave < 0:
+                _placed(frame, chunks_per_partition, iteration_offsets, pid if committed else None)[0].write.parquet(f"{path}/{_SCHEMA}")
+            else:
+                write_chunks(frame, path, chunks_per_partition, iteration_offsets, pid if committed else None)
+
+    # jobs with the same rest share their waves; there are few different ones
+    last = {r["rest"]: -(-r["n"] // step) for r in summary.groupBy("rest").agg(F.max("chunk_no").alias("n")).collect()}
+    done, due = dict.fromkeys(last, 0), dict.fromkeys(last, 0.0)
     waves = 0
-    while done_to < total:
+    handles = handler is not None and target_path is not None
+    if handles and not last and not _exists(spark, target_path):
+        sink(-1, F.lit(True))  # no rows, but the target can be read
+    while due and (max_waves is None or waves < max_waves):
         if deadline is not None and _now() >= deadline:
             break
-        lo, hi = done_to + 1, min(done_to + step, total)
+        time.sleep(max(0.0, min(due.values()) - time.monotonic()))
+        now = max(min(due.values()), time.monotonic())
+        ready = [rest for rest, at in due.items() if at <= now]
+        wave = min(done[rest] for rest in ready)
+        ready = [rest for rest in ready if done[rest] == wave]
+        chosen = F.col("rest").isin(ready)
         wave_started = _now()
-        if handler is not None and target_path is not None:
-            source = chunked.where(F.col("wave") == waves).drop("wave")
-            if handler_input == "rows":
-                source = label_rows(work, source.select("job_id", *keys, "chunk_no"), keys, by=["job_id"])
-            out = handler(source)
-            write_chunks(out, target_path, chunks_per_partition, iteration_offsets)
-        wave_summary = summary.where(F.col("chunk_no").between(lo, hi))
-        append_log(_chunk_log_rows(wave_summary, keys, iteration_offsets, pid, wave_started, fetched, _now()),
+        if handles:
+            sink(wave, chosen)
+        wave_summary = summary.where(F.col("chunk_no").between(wave * step + 1, (wave + 1) * step) & chosen)
+        append_log(_chunk_log_rows(wave_summary, keys, iteration_offsets, pid, wave_started, fetched, _now(), encode_key),
                    log_path)
-        done_to = hi
         waves += 1
-        if throttle_secs and done_to < total:
-            time.sleep(throttle_secs)
-    committed = (summary.where(F.col("chunk_no") <= done_to)
-                 .join(iteration_offsets, "job_id")
-                 .withColumn("iteration_num", F.col("chunk_no") + F.col("iteration_offset"))
-                 .drop("iteration_offset"))
-    return CrawlResult(chunks=committed, finished=done_to >= total, waves=waves)
+        for rest in ready:
+            done[rest] += 1
+            due[rest] = time.monotonic() + rest
+            if done[rest] == last[rest]:
+                del due[rest]
+    if due:
+        reached = [(F.col("rest") == rest) & (F.col("chunk_no") <= n * step) for rest, n in done.items()]
+        summary = summary.where(reduce(Column.__or__, reached))
+    committed_chunks = (summary.join(iteration_offsets, "job_id")
+                        .withColumn("iteration_num", F.col("chunk_no") + F.col("iteration_offset"))
+                        .drop("iteration_offset", "rest"))
+    return CrawlResult(chunks=committed_chunks, finished=not due, waves=waves)
+
+
+def _between(work: DataFrame, wave_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of ``work`` from the lowest to the highest of ``wave_keys``; the range reaches the scan."""
+    key, types = F.struct(*keys), dict(work.dtypes)
+    low, high = wave_keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return work
+    low, high = ([F.lit(v).cast(types[k]) for k, v in zip(keys, bound, strict=True)] for bound in (low, high))
+    return work.where(tuple_gt(keys, low, or_equal=True) & tuple_lt(keys, high, or_equal=True))
 
 
 def crawl_table(work: DataFrame, job: CrawlJob, log_path: str, target_path: str | None = None,
                 handler: Callable[[DataFrame], DataFrame] | None = None, handler_input: str = "keys",
-                deadline: _dt.datetime | None = None, throttle_secs: float | None = None,
-                chunks_per_wave: int | None = None, chunks_per_partition: int = 1) -> CrawlResult:
+                go_on: bool = True, **options: Any) -> CrawlResult:
     """Crawl one job, continuing after its last checkpoint in ``log_path``.
 
     A first run with a start bound logs that bound as iteration 1, so chunk ``c``
-    becomes iteration ``c + 1``; a resumed run continues numbering from the log."""
+    becomes iteration ``c + 1``; a resumed run continues numbering from the log.  With
+    ``go_on=False`` only the numbering continues and the range is taken as it is, for
+    a ``work`` that holds no handled key.  ``options`` go to :func:`run_crawl`."""
     spark = work.sparkSession
     key_types = [dict(work.dtypes)[k] for k in job.keys]
     log = read_log(spark, log_path).where(F.col("job_id") == job.job_id)
@@ -315,7 +376,7 @@ def crawl_table(work: DataFrame, job: CrawlJob, log_path: str, target_path: str
     if state is not None and state["it"] is not None:
         offset = int(state["it"])
         last = _parse_tuple(spark, state["t"], key_types)
-        if last is not None and (start is None or _tuple_ge(last, start)):
+        if go_on and last is not None and (start is None or _tuple_ge(last, start)):
             start = tuple(last)
     elif job.start is not None:
         offset = 1
@@ -328,9 +389,8 @@ def crawl_table(work: DataFrame, job: CrawlJob, log_path: str, target_path: str
     work = work.where(key_range_condition(job.keys, start, job.end))
     ranges = ranges_frame(spark, [resumed], key_types)
     offsets = spark.createDataFrame([(job.job_id, offset)], "job_id BIGINT, iteration_offset BIGINT")
-    return run_crawl(work, ranges, job.keys, log_path, target_path, handler, handler_input, deadline,
-                     throttle_secs, chunks_per_wave, start_tuples=start_rows, iteration_offsets=offsets,
-                     chunks_per_partition=chunks_per_partition)
+    return run_crawl(work, ranges, job.keys, log_path, target_path, handler, handler_input,
+                     start_tuples=start_rows, iteration_offsets=offsets, **options)
 
 
 def _parse_tuple(spark: SparkSession, text: str | None, key_types: Sequence[str]):
@@ -354,9 +414,23 @@ def _tuple_ge(a: Sequence[Any], b: Sequence[Any]) -> bool:
 
 def sink_table(spark: SparkSession, target_path: str) -> DataFrame:
     """Read a crawl's target table back, with its ``job_id`` and ``chunk_no`` partitions."""
+    # a crawl without keys leaves only the schema
+    empty = f"{target_path}/{_SCHEMA}"
+    if _exists(spark, empty):
+        return spark.read.schema(spark.read.parquet(empty).schema).parquet(target_path)
     return spark.read.parquet(target_path)
 
 
+def committed_table(spark: SparkSession, target_path: str, log_path: str) -> DataFrame:
+    """The target rows of a crawl run with ``committed=True`` whose chunks are in its log.
+
+    The log is the list of commits: rows that a crashed or unfinished process left behind are not
+    read, even if a later run cut its blocks differently.  Every run needs a process id of its own."""
+    logged = read_log(spark, log_path).select(
+        "job_id", _process(F.col("process_id")).alias("process"), F.col("iteration_num").alias("chunk_no")).distinct()
+    return sink_table(spark, target_path).join(logged, ["job_id", "process", "chunk_no"], "left_semi")
+
+
 def resume_ranges(jobs: DataFrame, log: DataFrame, key_types: Sequence[str]):
     """Remaining range, iteration offset and first log row of every job.
 
@@ -383,12 +457,12 @@ def crawl_registered(work: DataFrame, jobs: DataFrame, keys: Sequence[str], log_
                      handler: Callable[[DataFrame], DataFrame] | None = None, **options: Any) -> CrawlResult:
     """Continue registered jobs over ``work`` from their checkpoints, all in one crawl.
 
-    ``jobs`` are the registry rows to run (see :mod:`keystride.plans.registry`).  Between waves the
-    crawl rests for the longest ``throttle_secs`` among them.  ``options`` go to :func:`run_crawl`."""
+    ``jobs`` are the registry rows to run (see :mod:`keystride.plans.registry`).  Between its waves a job
+    rests for its own ``throttle_secs``.  ``options`` go to :func:`run_crawl`."""
     key_types = [dict(work.dtypes)[k] for k in keys]
     jobs = materialize(jobs)
     # the log grows during the crawl, so what it says now is kept
     ranges, offsets, starts = map(materialize, resume_ranges(jobs, read_log(work.sparkSession, log_path), key_types))
-    options.setdefault("throttle_secs", jobs.agg(F.max("throttle_secs")).first()[0])
+    options.setdefault("throttle_secs", jobs)
     return run_crawl(work, ranges, keys, log_path, target_path, handler, start_tuples=starts,
                      iteration_offsets=offsets, **options)

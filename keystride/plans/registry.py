@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keystride.functions.tuples import json_tuple_length, json_tuple_order_key, json_tuple_value, key_tuple_json
+from keystride.operators.ranking import with_global_position
+from keystride.plans.crawl import resume_frame
 from keystride.plans.reports import SHARD_MARK, is_shard_job
 
 CHUNK_MODES = ("limit", "range")
@@ -93,6 +95,51 @@ def with_shard_jobs(jobs: DataFrame, ranges: DataFrame, title: str, keys: Sequen
         F.current_timestamp().cast("timestamp_ntz").alias("created_ts")))
 
 
+def remaining_shards(jobs: DataFrame, log: DataFrame, work: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """What each job has left, cut into at most ``n`` ranges of equal width in the first key column.
+
+    ``keys`` are two integer columns.  A job has left what lies above its resume tuple, up to its end bound.
+    Cuts lie between tuples, so every key belongs to exactly one shard.  Jobs without a range left give no
+    rows.  Columns: job_id, shard, job_name, chunk_min, boundary_start_tuple, boundary_end_tuple."""
+    lowest, highest = work.agg(F.min(keys[0]), F.max(keys[0])).first()
+    res = resume_frame(jobs, log)
+    for side, text in (("from", "resume_tuple"), ("to", "boundary_end_tuple")):
+        parts = [json_tuple_value(F.col(text), i, "bigint") for i in range(2)]
+        res = res.withColumn(side, F.when(F.col(text).isNotNull(), F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])))
+    typed = typed_bound(F.col("resume_tuple"), ["bigint"] * 2)
+    open_range = F.col("from").isNull() | F.col("to").isNull() | (F.col("from") < F.col("to"))
+    low, high = F.coalesce("from.k0", F.lit(lowest).cast("long")), F.coalesce("to.k0", F.lit(highest).cast("long"))
+    width = F.ceil((high - low) / n).cast("long")
+    cuts = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(n - 1)), lambda i: F.struct(
+        (low + i * width).alias("k0"), F.lit(0).cast("long").alias("k1"))))
+    # an empty workset has no bounds of its own; then an open range stays whole
+    inner = F.filter(cuts, lambda c: c["k0"].isNotNull() & (F.col("from").isNull() | (c > F.col("from")))
+                     & (F.col("to").isNull() | (c < F.col("to"))))
+    none = F.lit(None).cast("struct<k0: bigint, k1: bigint>")
+    edges = F.concat(F.array(F.coalesce("from", none)), F.array_sort(inner), F.array(F.coalesce("to", none)))
+    shard = F.posexplode(F.slice("edges", F.lit(1), F.size("edges") - 1)).alias("shard", "start")
+    cut = res.where(typed & open_range).withColumn("edges", edges).select("job_id", "job_name", "chunk_min", "edges", shard)
+
+    def text(edge: Column) -> Column:
+        return F.when(edge.isNotNull(), key_tuple_json(edge["k0"], edge["k1"]))
+
+    return cut.select(
+        "job_id", "shard", F.concat("job_name", F.lit(SHARD_MARK), F.col("shard").cast("string")).alias("job_name"), "chunk_min",
+        text(F.col("start")).alias("boundary_start_tuple"),
+        text(F.element_at("edges", F.col("shard") + 2)).alias("boundary_end_tuple"))
+
+
+def replace_by_shards(jobs: DataFrame, shards: DataFrame) -> DataFrame:
+    """The registry with each job of ``shards`` (see :func:`remaining_shards`) replaced by its shard jobs.
+
+    Shard jobs get new ids above all others and keep the job's other settings."""
+    last = jobs.agg(F.max("job_id")).first()[0] or 0
+    numbered = with_global_position(shards, ["job_id", "shard"], "at")
+    changed = ["job_name", "chunk_min", "boundary_start_tuple", "boundary_end_tuple"]
+    added = numbered.join(jobs.drop(*changed), "job_id").withColumn("job_id", F.lit(last) + F.col("at"))
+    return without_jobs(jobs, shards.select("job_id").distinct()).unionByName(added.select(*jobs.columns))
+
+
 def shard_job_ids(jobs: DataFrame) -> DataFrame:
     return jobs.where(is_shard_job(F.col("job_name"))).select("job_id").distinct()
 
