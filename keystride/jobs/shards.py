@@ -20,8 +20,9 @@ SHARD_CHUNK = 80
 
 
 def _bounds(spark, base):
+    """Lowest and highest first key; an empty workset counts as one with the key 0."""
     low, high = S.key_bounds(work(spark, base), "ordinal1")
-    return int(low), int(high)
+    return int(low or 0), int(high or 0)
 
 
 def _labelled_keys(spark, base):
