@@ -26,9 +26,6 @@ from keystride.llm.urls import host_and_path
 
 ship_by_value(__name__)
 
-#: Pages a host must have before text that most of them share counts as its wrapper.
-TEMPLATE_PAGES = 20
-
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<svg\b(?:[^<>"']|"[^"]*"|'[^']*')*+(?<=/)>
     |<(?P<raw>script|style|noscript|template|svg|textarea|select|iframe|title|button)\b.*?(?:</(?P=raw)\s*>|\Z)
@@ -41,12 +38,29 @@ _NO_CONTENT = frozenset("nav aside footer header form head fieldset dialog".spli
 _BOILERPLATE = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo
     cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related search share
     sharing sidebar social sponsor sponsored subscribe""".split())
+#: Words that say where or how something stands; a name is boilerplate if it has no other words beside those above.
+_LAYOUT = frozenset("""area article articles bar block bottom box button buttons container content entry global group inner item items left
+    link links list main mobile outer page panel post posts primary right secondary section site sticky text top widget widgets wrap
+    wrapper""".split())
+_ADVERTS = frozenset("ad ads advert advertisement adverts sponsor sponsored".split())
 #: Names of containers whose articles are seldom the page's own.
-_OF_OTHERS = frozenset("ad ads advert advertisement adverts comment comments disqus promo related sponsor sponsored".split())
+_OF_OTHERS = _ADVERTS | {"comment", "comments", "disqus", "promo", "related"}
+#: Elements within a line that may hold an advert.
+_INLINE = frozenset("a b em i ins label small span strong".split())
 _SPACE = re.compile(r"\s+")
 _CLOSED_BY_BLOCK = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"])
 
 
+def _boilerplate(attrs: str) -> set[str]:
+    """The boilerplate words of an element's names.  ``site-footer`` has one, ``share-price`` speaks of something else."""
+    found: set[str] = set()
+    for name in " ".join(map("".join, _NAMES.findall(attrs))).lower().split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if words <= _BOILERPLATE | _LAYOUT:
+            found |= words & _BOILERPLATE
+    return found
+
+
 def _short(path: str) -> str:
     return path if len(path) < 200 else "~" + xxhash.xxh64_hexdigest(path)
 
@@ -62,6 +76,7 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
     stack, text, at = [("", "1", "")], [], 0  # tag, level, path
     linked = plain = 0
     in_link = False
+    advert, depth = "", 0  # the inline element that holds one, and how many of its kind are open
 
     def block() -> Iterator[tuple[str, str]]:
         nonlocal linked, plain
@@ -75,7 +90,7 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
     for token in _TOKEN.finditer(page):
         piece = page[at:token.start()]
         at = token.end()
-        if piece:
+        if piece and not advert:
             text.append(piece)
             if not piece.isspace():
                 linked, plain = linked + in_link, plain + (not in_link)
@@ -85,7 +100,13 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
         elif tag == "a":
             in_link = not token["end"]
         if tag not in _BLOCKS:
+            if advert and tag == advert:
+                depth += -1 if token["end"] else 1
+                advert = advert if depth else ""
+            elif tag in _INLINE and not advert and not token["end"] and _boilerplate(token["attrs"]) & _ADVERTS:
+                advert, depth = tag, 1
             continue
+        advert = ""
         yield from block()
         if token["end"]:
             for i in range(len(stack) - 1, 0, -1):
@@ -100,7 +121,7 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
             _, level, path = stack[-1]
             names = " ".join(map("".join, _NAMES.findall(token["attrs"]))).lower()
             article = tag in ("article", "main")
-            named = _BOILERPLATE.intersection(re.split(r"[^a-z]+", names))
+            named = _boilerplate(token["attrs"])
             if level in "23":
                 named -= {"header"}
             if tag in _NO_CONTENT and not (level in "23" and tag == "header"):
@@ -110,7 +131,8 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
             elif named and tag not in ("html", "body") and level != "0":
                 level = "=" if level in "=3" or named & _OF_OTHERS else "-"
             stack.append((tag, level, _short(f"{path}/{tag}.{names}" if names else f"{path}/{tag}")))
-    text.append(page[at:])
+    if not advert:
+        text.append(page[at:])
     yield from block()
 
 
@@ -136,16 +158,14 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper) from rows of (host, html), for hosts with at least ``TEMPLATE_PAGES`` pages.
+    """(host, wrapper) from rows of (host, html).
 
-    The wrapper lists the marks of all texts that stand on more than half of the host's pages, so it
-    has fewer than twice as many entries as an average page has texts.
+    The wrapper lists the marks of all texts that stand on several and on more than half of the host's pages,
+    so it has fewer than twice as many entries as an average page has texts.
     """
     marks = pages.select("host", "html").mapInArrow(_marks, "host string, mark long")
-    # texts on fewer pages can't be on most pages of any host that counts
-    counts = stored(marks.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("held")).where(
-        F.col("held") > TEMPLATE_PAGES // 2), "wrapper-counts")
-    hosts = counts.where(f"mark IS NULL AND held >= {TEMPLATE_PAGES}").select(F.col("host").alias("_host"), F.col("held").alias("pages"))
+    counts = stored(marks.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "wrapper-counts")
+    hosts = counts.where("mark IS NULL").select(F.col("host").alias("_host"), F.col("held").alias("pages"))
     fixed = counts.where("mark IS NOT NULL").join(hosts, F.col("host") == F.col("_host")).where("held * 2 > pages")
     return fixed.groupBy("host").agg(F.collect_list("mark").alias("wrapper"))
 
@@ -153,10 +173,10 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 def main_text(page: str, wrapper: Collection[int]) -> str:
     """The main text of a page; ``wrapper`` holds the marks of texts that most pages of its host have."""
     found = list(slots(page))
-    article = [line for slot, line in found if slot[0] == "2"] or [line for slot, line in found if slot[0] == "3"]
+    others = [(slot, line) for slot, line in found if _is_open(slot)]
+    article = [line for slot, line in found if slot[0] == "2"] or [line for slot, line in found if slot[0] == "3" and not others]
     if article:
         return "\n\n".join(article)
-    others = [(slot, line) for slot, line in found if _is_open(slot)]
     own = [line for slot, line in others if _mark(slot, line) not in wrapper] if wrapper else []
     # a page that the host serves under many addresses has no text of its own, and keeps all
     return "\n\n".join(own or [line for _, line in others])

@@ -160,16 +160,17 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in wrappers.extract_text(pages).collect()} == {1: "A & B\n\none two\n\nthree", 2: "", 3: "plain <"}
 
 
-def test_only_text_of_most_pages_is_template(spark):
+@pytest.mark.parametrize("count", [3, 24])
+def test_only_text_of_most_pages_is_template(spark, count):
     # made-up pages of one host without an article
-    pages = [f"<div>Our shop</div><h1>Title {i}</h1><p>First {i}</p><p>Second {i}</p><p>Write to us</p>" for i in range(24)]
-    pages[7] = "<div>Our shop</div><h1>Title 7</h1><p>First 7</p><blockquote>Quote</blockquote><p>Last 7</p>"
+    pages = [f"<div>Our shop</div><h1>Title {i}</h1><p>First {i}</p><p>Second {i}</p><p>Write to us</p>" for i in range(count)]
+    pages[1] = "<div>Our shop</div><h1>Title 1</h1><p>First 1</p><blockquote>Quote</blockquote><p>Last 1</p>"
     rows = [(i, f"http://h/{i}", p) for i, p in enumerate(pages)]
     # the same page under many addresses keeps its text
-    rows += [(100 + i, f"http://copies/{i}", "<p>One</p><p>Two</p>") for i in range(24)]
+    rows += [(100 + i, f"http://copies/{i}", "<p>One</p><p>Two</p>") for i in range(count)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
-    expected = {i: f"Title {i}\n\nFirst {i}\n\nSecond {i}" for i in range(24)} | {100 + i: "One\n\nTwo" for i in range(24)}
-    expected[7] = "Title 7\n\nFirst 7\n\nQuote\n\nLast 7"
+    expected = {i: f"Title {i}\n\nFirst {i}\n\nSecond {i}" for i in range(count)} | {100 + i: "One\n\nTwo" for i in range(count)}
+    expected[1] = "Title 1\n\nFirst 1\n\nQuote\n\nLast 1"
     assert {r.page_id: r.text for r in wrappers.extract_text(frame).collect()} == expected
 
 
@@ -180,6 +181,11 @@ def test_only_text_of_most_pages_is_template(spark):
     ("<article><p>Text</p></article><div class='comments'><article><p>Reply</p></article></div>", "Text"),
     ("<div class='has-comments'><article><p>Text</p></article></div>", "Text"),
     ("<aside><article><p>Teaser</p></article></aside><p>Text</p>", "Text"),
+    ("<article><h2 class='share-price'>Share price</h2><p>Text</p><section id='social-history'><p>Past</p></section></article>", "Share price\n\nText\n\nPast"),
+    ("<article><section class='search-methods'><p>Methods</p></section><div class='share-buttons'>Share</div></article>", "Methods"),
+    ("<div><p>Only text</p></div><div class='related'><article><p>Another page</p></article></div>", "Only text"),
+    ("<article><p>One <span class='ad'>Buy <span>now</span></span>two</p><p>Three<span class=ad>Buy</p><p>Four</p></article>", "One two\n\nThree\n\nFour"),
+    ("<div class='site-footer'>Foot</div><p>Text</p><div id='cookie-notice-bar'>Accept</div>", "Text"),
 ])
 def test_names_of_containers_keep_articles(page, text):
     assert wrappers.main_text(page, ()) == text
