@@ -70,8 +70,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     Rows without a doc_id are dropped, and of rows that share one at most one stays, even if their texts differ.
     """
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    kept = exact_groups(docs).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -110,10 +110,10 @@ def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
     Rows without a doc_id are dropped.  Rows that share one all appear as often as the most frequent of them.
     """
-    copies = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    joined = docs.join(copies, F.col("doc_id") == F.col("_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *[docs[c] for c in docs.columns])
+    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # one row for each copy; the documents' own columns never meet the names used here
+    repeated = copies.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("doc_id")
+    return docs.join(repeated, "doc_id").select(*[docs[c] for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

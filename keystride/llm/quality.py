@@ -131,8 +131,8 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Rows without a doc_id are dropped.  Rows that share one all stay if any of them scores high enough.
     """
-    kept = score_quality(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
+    kept = score_quality(docs, labels).where("predicted = 1").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi")
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -175,8 +175,8 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
     Rows without a doc_id are dropped, and of rows that share one at most one stays, even if their texts differ.
     """
-    kept = near_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    kept = near_groups(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:

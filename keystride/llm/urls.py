@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from keystride.llm._tables import stored
 
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-#: Largest filter of a level in bits; a filter is part of the query plan.
-MAX_BITS = 1 << 28
+#: Rules of one cascade; a longer list is split over several, since filters are part of the query plan.
+CASCADE_RULES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,7 @@ class Level:
         found = F.lit(True)
         for at in _bit_positions(key, self.size, self.hashes, self.seed):
             byte = F.conv(F.hex(F.substring(table, (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-            bit = F.pmod(F.floor(byte / F.pow(F.lit(2), F.pmod(at, F.lit(8)))), F.lit(2))
-            found = found & (bit == 1)
+            found = found & (F.getbit(byte, F.pmod(at, F.lit(8)).cast("int")) == 1)
         return found
 
 
@@ -52,8 +52,6 @@ def _bit_positions(key: Column, size: int, hashes: int, seed: int) -> list[Colum
 def _build_level(keys: DataFrame, count: int, rate: float, seed: int) -> Level:
     hashes = max(1, round(-math.log2(rate)))
     size = 8 * math.ceil(max(64, count * hashes / math.log(2)) / 8)
-    if size > MAX_BITS:
-        raise ValueError(f"a filter of {count} keys needs {size} bits; at most {MAX_BITS} fit a query plan")
     at = keys.select(F.explode(F.array(*_bit_positions(F.col("key"), size, hashes, seed))).alias("at"))
     mask = F.pow(F.lit(2), F.pmod("at", F.lit(8))).cast("int")
     table = bytearray(size // 8)
@@ -110,11 +108,15 @@ def candidate_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> C
     return F.transform(F.array_sort(F.transform(keys, lambda k: F.struct((-F.length(k)).alias("n"), k.alias("k")))), lambda s: s["k"])
 
 
-def _listed_keys(keys: Column, levels: Sequence[Level], verdict: str) -> Column:
-    return F.transform(F.filter(keys, lambda k: in_cascade(levels, k)),
+def _listed_keys(keys: Column, levels: Sequence[Level], verdict: str, own: Callable[[Column], Column]) -> Column:
+    return F.transform(F.filter(keys, lambda k: own(k) & in_cascade(levels, k)),
                        lambda k: F.struct((-F.length(k)).alias("n"), k.alias("rule"), F.lit(verdict).alias("verdict")))
 
 
+def _is_in_part(key: Column, part: int, parts: int) -> Column:
+    return F.lit(True) if parts == 1 else F.pmod(F.xxhash64(key), F.lit(parts)) == part
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, default: str = "allow") -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict.
 
@@ -131,8 +133,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, defau
     fits = F.lit(None).cast("struct<rule:string,verdict:string>")
     found = []
     for verdict in sorted({v for _, v in rules}):
-        listed = spark.range(1).select(F.explode(F.array(*[F.lit(r) for r, v in rules if v == verdict])).alias("key"))
-        found.append(_listed_keys(F.col("keys"), build_cascade(listed, universe), verdict))
+        texts = [r for r, v in rules if v == verdict]
+        listed = spark.range(1).select(F.explode(F.array(*map(F.lit, texts))).alias("key"))
+        parts = -(-len(texts) // CASCADE_RULES)
+        for part in range(parts):
+            # every key has one cascade that knows it
+            own = partial(_is_in_part, part=part, parts=parts)
+            cascade = build_cascade(listed.where(own(F.col("key"))), universe.where(own(F.col("key"))))
+            found.append(_listed_keys(F.col("keys"), cascade, verdict, own))
     if found:
         fits = F.get(F.array_sort(F.concat(*found)), 0)
     judged = keyed.withColumn("_fit", fits)

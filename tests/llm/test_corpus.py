@@ -124,10 +124,11 @@ def test_mix_meets_targets_beside_a_huge_document(spark):
 
 def test_stages_decide_by_id(spark):
     rows = [(1, "s", _prose(50)), (1, "s", _prose(50)), (2, "s", _prose(50)), (None, "s", _prose(50))]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs = spark.createDataFrame([(*r, 1, 2, 3) for r in rows], "doc_id long, source string, text string, _id int, _copies int, copy int")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     mixed = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (None, 1)], "doc_id long, copies long")
     kept = [quality.drop_low_quality(docs, labels), exact.drop_exact_copies(docs), simhash.drop_near_copies(docs), mixing.apply_mix(docs, mixed)]
+    assert all(k.columns == docs.columns for k in kept)
     assert [sorted(r.doc_id for r in k.collect()) for k in kept] == [[1, 1, 2], [1, 2], [1, 2], [1, 1, 1, 1, 2]]
 
 
@@ -153,6 +154,22 @@ def test_url_rules(spark):
     assert {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(pages).collect()} == dict(enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("cascade_rules", [3, 1 << 22])
+def test_cascades_know_every_key(spark, monkeypatch, cascade_rules):
+    monkeypatch.setattr(urls, "CASCADE_RULES", cascade_rules)
+    hosts = [f"{a}.{b}.{c}" for a in ("www", "x1", "y") for b in ("shop", "news", "blog") for c in ("com", "net", "org")]
+    rules = [(_RANDOM.choice(hosts).split(".", _RANDOM.randint(0, 1))[-1] + _RANDOM.choice(["/", "/a", "/a/b"]), v) for v in ("allow", "block") for _ in range(8)]
+    rules = list(dict(rules).items())
+    pages = [(i, f"https://{_RANDOM.choice(hosts)}/{_RANDOM.choice(['', 'a', 'a/b/c', 'd'])}") for i in range(300)]
+    expected = {}
+    for i, url in pages:
+        host, path = url.split("://")[1].split("/", 1)
+        fits = [(-len(r), r, v) for r, v in rules if f".{host}".endswith("." + r.split("/")[0]) and f"/{path}".startswith(r[r.index("/"):])]
+        expected[i] = min(fits)[1:] if fits else (None, "allow")
+    assert len(set(expected.values())) > 5
+    assert {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules).collect()} == expected
+
+
 def test_page_text(spark):
     page = ("<html><body><nav><a href=x>Menu</a></nav><div class='cookie-notice'>Accept</div><article><h1>A &amp; B</h1><p>one\n two"
             "<script>var a='<p>';</script><br><p>three</article><footer>Foot</footer>")
