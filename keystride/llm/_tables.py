@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from keystride.session import new_run_dir
 
 SPACE = r"\x20\x09-\x0D"
+#: Keys with the most rows that are joined apart from the others.
+HOT_KEYS = 1_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,6 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_hot(rows: DataFrame, table: DataFrame, on: list[str], weight: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table``, which holds each key once and in ``weight`` how many rows there are of it.
+
+    The keys with the most rows are broadcast, at most :data:`HOT_KEYS` of them, so their rows stay where they are.  Any
+    other key has at most one in ``HOT_KEYS`` of all rows, and so no task of the shuffled join gets many
+    from a single key.  ``how`` is inner or left_semi."""
+    # the keys break ties, so that both uses see the same hot ones
+    hot = F.broadcast(table.where(F.col(weight) > 1).orderBy(F.desc(weight), *on).limit(HOT_KEYS))
+    near = rows.join(hot.drop(weight), on, how)
+    return near.unionByName(rows.join(hot.select(*on), on, "left_anti").join(table.drop(weight), on, how))
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
     # a word starts where a non-space follows the start of the text or a space

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keystride.llm._tables import stored
+from keystride.llm._tables import join_hot, stored
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -14,13 +14,11 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
         near = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         near = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    lowest = near.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_low"))
-    lowest = lowest.select("_a", F.least("_a", "_low").alias("_low"))
-    if larger:
-        moved = near.where("b > a").join(lowest, F.col("a") == F.col("_a")).select(F.col("b").alias("a"), F.col("_low").alias("b"))
-    else:
-        moved = near.join(lowest, F.col("a") == F.col("_a")).select(F.col("b").alias("a"), F.col("_low").alias("b"))
-        moved = moved.unionByName(lowest.select(F.col("_a").alias("a"), F.col("_low").alias("b")))
+    lowest = near.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count(F.lit(1)).alias("degree"))
+    # the centre of a star has as many edges as the star has nodes
+    moved = join_hot(near.where("b > a") if larger else near, lowest, ["a"], "degree").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    if not larger:
+        moved = moved.unionByName(lowest.select("a", F.col("low").alias("b")))
     return moved.where("a <> b").distinct()
 
 

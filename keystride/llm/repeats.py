@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keystride._shipping import ship_by_value
-from keystride.llm._tables import stored
+from keystride.llm._tables import join_hot, stored
 
 ship_by_value(__name__)
 
@@ -213,7 +213,8 @@ def _settle(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     kinds = stored(cells.groupBy("anchor", "cover").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "home", "first", "starts", "lead", "alone")).alias("one")), "repeat-kinds")
-    settled = cells.where("alone").join(kinds.where("copies > 1").select("anchor", "cover"), ["anchor", "cover"], "left_semi")
+    # a text that many documents share has many cells
+    settled = join_hot(cells.where("alone"), kinds.where("copies > 1").select("anchor", "cover", "copies"), ["anchor", "cover"], "copies", "left_semi")
     return settled.select("doc_id", "first", (F.col("first") + F.col("starts") - 1).alias("last")), kinds
 
 
@@ -221,7 +222,7 @@ def _unsure(kinds: DataFrame) -> DataFrame:
     """One cell for each distinct text of those anchors where some text stands alone."""
     alone = (F.col("copies") == 1) & F.col("one.alone")
     unsure = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("_kinds"), F.max(alone).alias("_some")).where("_kinds > 1 AND _some")
-    return kinds.join(stored(unsure.select("anchor"), "repeat-unsure"), "anchor").select(
+    return join_hot(kinds, stored(unsure.select("anchor", "_kinds"), "repeat-unsure"), ["anchor"], "_kinds").select(
         "one.doc_id", "one.home", "one.first", "one.starts", "one.lead", "anchor", alone.alias("alone"))
 
 
@@ -232,9 +233,9 @@ def shared_anchors(docs: DataFrame, unit: type, window: int, gram: int) -> tuple
     alone and piece, the text that the cell's windows cover.  Windows of different anchors differ.
     """
     texts = docs.select("doc_id", "text")
-    cells = texts.mapInArrow(_cells(unit, window, gram), _CELL)
-    known = stored(cells.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor"), "repeat-anchors")
-    cells = stored(cells.join(known, "anchor").withColumns({"home": F.col("first"), "alone": F.lit(True)}), "repeat-cells")
+    cells = stored(texts.mapInArrow(_cells(unit, window, gram), _CELL), "repeat-cuts")
+    known = stored(cells.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "repeat-anchors")
+    cells = stored(join_hot(cells, known, ["anchor"], "_n").withColumns({"home": F.col("first"), "alone": F.lit(True)}), "repeat-cells")
     found, kinds = _settle(cells)
     wanted = _unsure(kinds).groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "lead", "anchor", "alone")).alias("cells"))
     return found, stored(texts.join(wanted, "doc_id").mapInArrow(_contexts(unit, window), _CONTEXT), "repeat-contexts")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystride._shipping import ship_by_value
-from keystride.llm._tables import stored
+from keystride.llm._tables import join_hot, stored
 from keystride.llm.components import components
 
 ship_by_value(__name__)
@@ -160,13 +160,13 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = M
     zero and are linked like any other.  Equal fingerprints are compared once.
     """
     marked = stored(fingerprints(docs, shingle), "simhash")
-    distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "simhash-distinct")
     members = stored(components(near_links(distinct.select("fp"), max_bits)), "simhash-members")
     placed = distinct.join(members, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    least = placed.groupBy(F.col("component").alias("_c")).agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(least, F.col("component") == F.col("_c")).select(F.col("fp").alias("_fp"), "component_id")
-    return marked.join(groups, F.col("fp") == F.col("_fp")).select(
+        "fp", "first_id", "copies", F.coalesce("component", "fp").alias("component"))
+    least = placed.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("prints"))
+    groups = join_hot(placed.select("fp", "component", "copies"), least, ["component"], "prints").select("fp", "component_id", "copies")
+    return join_hot(marked, groups, ["fp"], "copies").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
