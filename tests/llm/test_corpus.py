@@ -81,6 +81,21 @@ def test_exact_groups_split_their_buckets(docs, empty):
     assert exact.exact_groups(empty).count() == 0
 
 
+def test_index_tells_texts_with_equal_hashes_apart(spark):
+    rows = [(i, (i % 7) << 60, f"text {i % 40}") for i in range(400)] + [(400, 0, "text 1")]
+    keyed = spark.createDataFrame(rows, "doc_id long, hash long, text_sha256 string")
+    index, bits = exact.build_index(keyed, bucket_entries=60)
+    sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
+    entries = {(h, t) for _, h, t in rows}
+    assert sum(sizes) == len(entries) and max(sizes) <= 60 and len(sizes) > 1
+    alike = {e: [i for i, *rest in rows if tuple(rest) == e] for e in entries}
+    got = {r.doc_id: (r.keep_id, r.group_size) for r in exact.look_up(keyed, index, bits).collect()}
+    assert got == {i: (alike[h, t][-1], len(alike[h, t])) for i, h, t in rows}
+    # documents that came later find their entry in the stored index, or none
+    later = spark.createDataFrame([(900, 0, "text 1"), (901, 0, "unseen")], keyed.schema)
+    assert [(r.doc_id, r.keep_id) for r in exact.look_up(later, index, bits).collect()] == [(900, 400)]
+
+
 def test_near_groups(docs, empty):
     def mark(text):
         words = text.encode().lower().split()
