@@ -149,14 +149,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     rows.  Components are scaled to integers, so scores are exact; equal scores go to the smaller
     vec_id.  Vectors that are null or hold a null or non-finite component take no part; shorter ones
     count as ending in zeros.  Scores must fit a 64-bit integer.  Queries are broadcast in blocks of
-    bounded size, each of which reads the table once.
+    bounded size, one after another, and each block reads the table once.
     """
     spark = vectors.sparkSession
     usable = stored(vectors.select("vec_id", scaled(F.col("embedding")).alias("vector"), is_query.alias("asked")).where("vector IS NOT NULL"), "vectors")
     queries = usable.where("asked")
     count, width = queries.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     blocks = max(1, -(-count * (width or 1) // BLOCK_VALUES))
-    results = []
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    results = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     for b in range(blocks):
         table = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).select("vec_id", "vector").toArrow().combine_chunks()
         if not len(table):
@@ -165,14 +166,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
         seeds = Best(ids, matrix, k)
         seeds.offer(np.arange(len(ids)), ids[:SEEDS], matrix[:SEEDS])
         block = spark.sparkContext.broadcast((ids, matrix, seeds.floor))
-        results.append(usable.select("vec_id", "vector").mapInArrow(_search(block, k), "query_id long, vec_id long, score long"))
-    if not results:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    merged = results[0]
-    for other in results[1:]:
-        merged = merged.unionByName(other)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = usable.select("vec_id", "vector").mapInArrow(_search(block, k), "query_id long, vec_id long, score long")
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        # one block is done and gone before the next is sent out
+        results = results.unionByName(stored(ranked, "vectors-found"))
+        block.destroy()
+    return results.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:

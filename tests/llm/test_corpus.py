@@ -153,6 +153,47 @@ def test_pieces_round_trip(docs, empty):
     assert got[1].token_ids == [] and pieces.encode_texts(empty).count() == 0
 
 
+def test_pieces_have_the_best_total_score():
+    texts = sorted({"".join(_RANDOM.choices("ab", k=_RANDOM.randint(2, 5))) for _ in range(30)} | {"a", "b", " ", " a"})
+    scores = np.array([-_RANDOM.uniform(1, 9) for _ in texts])
+    encoder = pieces.Pieces([t.encode() for t in texts], scores, np.ones(len(texts), int))
+    for _ in range(200):
+        text = "".join(_RANDOM.choices("aaabbb ", k=_RANDOM.randint(1, 30)))
+        # a text is encoded with a space in front
+        spaced, best = " " + text, [0.0]
+        for end in range(1, len(spaced) + 1):
+            best.append(max(best[end - len(t)] + s for t, s in zip(texts, scores, strict=True) if spaced[:end].endswith(t)))
+        ids = encoder.encode([text.encode()])[0]
+        assert encoder.decode(ids) == text.encode() and scores[ids].sum() == pytest.approx(best[-1])
+
+
+def test_flat_trees_score_like_nested_ones():
+    def grow(depth):
+        if not depth or _RANDOM.random() < 0.2:
+            return _RANDOM.uniform(-1, 1)
+        return _RANDOM.randrange(3), _RANDOM.random(), grow(depth - 1), grow(depth - 1)
+
+    def walk(tree, row):
+        while isinstance(tree, tuple):
+            tree = tree[3] if row[tree[0]] > tree[1] else tree[2]
+        return tree
+
+    forest = [grow(4) for _ in range(6)]
+    feature, threshold, value = np.zeros((6, 31), int), np.zeros((6, 31)), np.zeros((6, 31))
+    child = np.tile(np.arange(31)[None, :, None], (6, 1, 2))
+    todo = [(t, 0, tree) for t, tree in enumerate(forest)]
+    while todo:
+        t, at, tree = todo.pop()
+        if isinstance(tree, tuple):
+            feature[t, at], threshold[t, at], child[t, at] = tree[0], tree[1], (2 * at + 1, 2 * at + 2)
+            todo += [(t, 2 * at + 1, tree[2]), (t, 2 * at + 2, tree[3])]
+        else:
+            value[t, at] = tree
+    stats = np.array([[_RANDOM.random() for _ in range(3)] for _ in range(100)])
+    expected = [1 / (1 + np.exp(-2 * sum(walk(tree, row) for tree in forest))) for row in stats]
+    assert quality.FlatTrees(feature, threshold, child, value, 4).score(stats) == pytest.approx(expected)
+
+
 def test_quality_learns_from_labels(spark, empty):
     rows = [(i, _prose(60) if i % 2 else "!!! ### " * 30) for i in range(300)] + [(300, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -229,7 +270,11 @@ def test_self_closed_drawings_hide_no_text():
     assert wrappers.main_text("<article><p>One</p><svg/><p>Two</p></article>", ()) == "One\n\nTwo"
 
 
-def test_top_products(spark):
+@pytest.mark.parametrize(("leaf", "block_values"), [(neighbours.LEAF, neighbours.BLOCK_VALUES), (4, 3)])
+def test_top_products(spark, monkeypatch, leaf, block_values):
+    # small leaves split every ball, small blocks search for one query at a time
+    monkeypatch.setattr(neighbours, "LEAF", leaf)
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", block_values)
     rows = [(i, [_RANDOM.uniform(-1, 1) for _ in range(3)]) for i in range(150)] + [(200, None), (201, [float("nan")] * 3), (202, [None] * 3)]
     vectors = spark.createDataFrame(rows + [(300 + i, v) for i, v in rows[:20]], "vec_id long, embedding array<double>")
     table = {r.vec_id: np.floor(np.array(r.embedding) * 1024).astype(int) for r in vectors.where("vec_id < 200 OR vec_id >= 300").collect()}
