@@ -3,9 +3,9 @@
 :func:`json_array_items` splits a JSON array text into its top-level elements,
 each kept as compact JSON text spelled exactly as in the input (``1e20``,
 ``3.0`` and ``"007"`` keep their form; white space outside strings is dropped).
-Spark's JSON readers re-serialize numbers, so this one step runs as an
-Arrow-batched pandas UDF; everything after it (exploding, typing, casting) is
-built-in column expressions.
+Spark's JSON readers re-serialize numbers, so arrays are split by patterns.  Only
+arrays with deeply nested elements, and texts that look like arrays but are broken,
+go through an Arrow-batched pandas UDF; everything else is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -105,12 +105,38 @@ def split_json_array(text: str | None) -> list[str] | None:
     return items
 
 
+# the JSON grammar as Java patterns; possessive loops take texts of any length without recursion
+_GAP = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_SIMPLE = rf"(?:{_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null)"
+
+
+def _listed(item: str) -> str:
+    """Any number of items between commas, with white space around each."""
+    return rf"{_GAP}(?:{item}{_GAP}(?:,{_GAP}{item}{_GAP})*+)?+"
+
+
+_MEMBER = rf"{_STRING}{_GAP}:{_GAP}{_SIMPLE}"
+_ELEMENT = rf"(?:{_SIMPLE}|\[{_listed(_SIMPLE)}\]|\{{{_listed(_MEMBER)}\}})"
+_SHALLOW_ARRAY = rf"\A{_GAP}\[{_listed(_ELEMENT)}\]{_GAP}\z"
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def json_array_items(texts: pd.Series) -> pd.Series:
-    """Arrow-batched :func:`split_json_array` over a string column."""
+def _split_any(texts: pd.Series) -> pd.Series:
     return texts.map(split_json_array)
 
 
+def json_array_items(text: Column) -> Column:
+    """:func:`split_json_array` as a column; Python sees only arrays that the patterns can't split."""
+    shallow = text.rlike(_SHALLOW_ARRAY)
+    inside = F.substring(text, F.instr(text, "[") + 1, F.length(text))
+    found = F.regexp_extract_all(inside, F.lit(_ELEMENT), F.lit(0))
+    compact = F.transform(found, lambda e: F.when(
+        F.substring(e, 1, 1).isin("[", "{"), F.regexp_replace(e, rf"({_STRING})|[ \t\r\n]++", "$1")).otherwise(e))
+    rest = F.when(~shallow & text.rlike(rf"\A{_GAP}\["), text)
+    return F.when(shallow, compact).otherwise(_split_any(rest))
+
+
 def element_json_type(e: Column) -> Column:
     """JSON type of an element text: integer, double, string, boolean, null, array, object."""
     first = F.substring(e, 1, 1)
@@ -123,11 +149,15 @@ def element_json_type(e: Column) -> Column:
             .otherwise("double"))
 
 
+def _unquoted(e: Column) -> Column:
+    """The text of a JSON string; only strings with escapes are parsed."""
+    return F.when(e.contains("\\"), F.try_variant_get(F.try_parse_json(e), "$", "string")).otherwise(
+        F.substring(e, F.lit(2), F.length(e) - 2))
+
+
 def element_text(e: Column) -> Column:
     """Element as text: strings unquoted and unescaped, JSON null as NULL, others as spelled."""
-    first = F.substring(e, 1, 1)
-    unquoted = F.try_variant_get(F.try_parse_json(e), "$", "string")
-    return F.when(e.isNull() | (e == "null"), F.lit(None).cast("string")).when(first == '"', unquoted).otherwise(e)
+    return F.when(F.substring(e, 1, 1) == '"', _unquoted(e)).when(e != "null", e)
 
 
 _INT64_MIN = -(2 ** 63)
@@ -140,16 +170,12 @@ def _lenient_decimal(e: Column) -> Column:
     numbers rounded half away from zero, booleans 1/0, strings their leading
     integer (0 when none), arrays and objects 0, JSON null NULL."""
     first = F.substring(e, 1, 1)
-    unquoted = F.try_variant_get(F.try_parse_json(e), "$", "string")
-    leading = F.regexp_extract(unquoted, r"^\s*([+-]?[0-9]+)", 1)
-    string_value = F.when(leading == "", F.lit(0).cast("decimal(38,0)")).otherwise(
-        leading.try_cast("decimal(38,0)"))
-    return (F.when(e == "null", F.lit(None).cast("decimal(38,0)"))
-            .when(e == "true", F.lit(1).cast("decimal(38,0)"))
-            .when(e == "false", F.lit(0).cast("decimal(38,0)"))
-            .when(first == '"', string_value)
-            .when(first.isin("[", "{"), F.lit(0).cast("decimal(38,0)"))
-            .otherwise(e.try_cast("decimal(38,0)")))
+    leading = F.regexp_extract(_unquoted(e), r"^\s*([+-]?[0-9]+)", 1)
+    number = (F.when(first == '"', F.when(leading == "", "0").otherwise(leading))
+              .when(first.isin("[", "{") | (e == "false"), "0")
+              .when(e == "true", "1")
+              .when(e != "null", e))
+    return number.try_cast("decimal(38,0)")
 
 
 def lenient_bigint(e: Column) -> Column:

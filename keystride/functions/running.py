@@ -90,8 +90,9 @@ def running_counter(df: DataFrame, increment: str, order: Sequence[str], by: Seq
     return scanned.withColumn(out, F.col("_sum").cast("bigint")).drop("_sum")
 
 
-def after_last_reset(df: DataFrame, reset: Column, order: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Rows at or after each group's last reset row (all rows when it has none).
+def with_last_reset(df: DataFrame, reset: Column, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``_last_reset``, the order values of the group's last reset row, and ``_counts``: whether
+    a row is at or after it (all rows are when the group has none).
 
     Two aggregations and a join instead of a window: the per-group table has one
     row per group, so adaptive execution broadcasts it when it is small and a hot
@@ -99,7 +100,12 @@ def after_last_reset(df: DataFrame, reset: Column, order: Sequence[str], by: Seq
     order_struct = F.struct(*[F.col(o) for o in order])
     last = df.where(reset).groupBy(*by).agg(F.max(order_struct).alias("_last_reset"))
     joined = df.join(last, list(by), "left")
-    return joined.where(F.col("_last_reset").isNull() | (order_struct >= F.col("_last_reset")))
+    return joined.withColumn("_counts", F.col("_last_reset").isNull() | (order_struct >= F.col("_last_reset")))
+
+
+def after_last_reset(df: DataFrame, reset: Column, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Only the rows of each group from its last reset on, with ``_last_reset``."""
+    return with_last_reset(df, reset, order, by).where("_counts").drop("_counts")
 
 
 def assoc_max_final(df: DataFrame, cmp: str, payload: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -113,9 +119,7 @@ def assoc_max_final(df: DataFrame, cmp: str, payload: str, order: Sequence[str],
 
 def counter_final(df: DataFrame, increment: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group the final counter value and the number of resets."""
-    resets = df.groupBy(*by).agg(F.count(F.when(F.col(increment).isNull(), 1)).alias("resets"),
-                                 F.count(F.lit(1)).alias("rows"))
-    tail = after_last_reset(df, F.col(increment).isNull(), order, by)
-    total = tail.groupBy(*by).agg(F.coalesce(F.sum(increment), F.lit(0)).cast("bigint").alias("total"))
-    return resets.join(total, list(by), "left").select(*by, F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                                                       "resets", "rows")
+    marked = with_last_reset(df, F.col(increment).isNull(), order, by)
+    return marked.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(F.col("_counts"), F.col(increment))), F.lit(0)).cast("bigint").alias("total"),
+        F.count(F.when(F.col(increment).isNull(), 1)).alias("resets"), F.count(F.lit(1)).alias("rows"))

@@ -115,9 +115,7 @@ def missed_work(spark: SparkSession, base: str) -> DataFrame:
 def workset_latest(spark: SparkSession, base: str) -> DataFrame:
     """The workset upserted by key: the last-arrived row per key and its version count."""
     rows = work(spark, base).where(complete_key()).distinct()
-    versions = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("versions"))
-    latest = M.latest_per_key(rows, KEYS, ["arrived_ts", "weight", "score", "region", "the_array", "note"])
-    merged = latest.join(versions, list(KEYS))
+    merged = M.latest_per_key(rows, KEYS, ["arrived_ts", "weight", "score", "region", "the_array", "note"], "versions")
     run = new_run_dir(spark, "workset_latest")
     merged.write.mode("overwrite").parquet(f"{run}/work_item")
     return spark.read.parquet(f"{run}/work_item").select(

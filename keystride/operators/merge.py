@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], counted: str | None = None) -> DataFrame:
     """For each key, the row greatest in ``order`` (NULL lowest, NaN highest, strings by
-    code point).  An aggregation of ``max(struct(...))`` rather than a window, so it
+    code point) and, with ``counted``, that column for the key's number of rows.  An aggregation of ``max(struct(...))`` rather than a window, so it
     combines map-side and a hot key never gathers its rows in one task."""
     rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
-    agg = df.groupBy(*keys).agg(best)
-    return agg.select(*keys, *[F.col("_best")[c].alias(c) for c in [*order, *rest]])
+    agg = df.groupBy(*keys).agg(best, *([F.count(F.lit(1)).alias(counted)] if counted else []))
+    return agg.select(*keys, *[F.col("_best")[c].alias(c) for c in [*order, *rest]], *([counted] if counted else []))
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str], ts: str, group: str) -> DataFrame:

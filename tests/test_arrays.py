@@ -25,6 +25,19 @@ def test_split_has_no_cap_on_length():
     assert len(A.split_json_array(text)) == 70000
 
 
+def test_column_splits_like_the_function(spark):
+    # texts made up for the test, many of them broken on purpose
+    parts = ["1", "-0", "01", "1.", "-2.50E+3", "1e5", '"a, \\"b\\" ]"', '"\\u00e9\\/"', '"\\x"', '"tab\there"', '"\U0001f600"', "true", "nul", "NaN",
+             "null", "[ ]", "{ }", '[1, "x  y" , null]', '{"k" : 1, "l  m":"n  o" }', '{"k"}', '{1:2}', "[1,]", "[[1, [2]], {}]", '{"a": {"b": [ 1 ]}}', "", " "]
+    texts = [f"[{a},{b}]" for a in parts for b in parts] + [f" \n[ {a} ]\t" for a in parts] + [f"[{a}" for a in parts] + parts
+    texts += [None, "[1] x", "x [1]", "[1]\n\n", "[1]\u00a0", "[1\u20282]", "[" + "1, " * 300_000 + "2]", '["' + 'a\\n' * 300_000 + '"]',
+              "[[" + '"b" ,' * 300_000 + "2]]"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r.v for r in df.select("id", A.json_array_items(F.col("text")).alias("v")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == A.split_json_array(text), (text or "")[:80]
+
+
 def test_lenient_casts_follow_the_rules(spark):
     # element text -> signed, unsigned
     cases = [
