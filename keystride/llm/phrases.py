@@ -30,7 +30,7 @@ WINDOW = 10
 #: Words of a segment, of a stretch of an item, and of all items that are looked up at a time.
 SEGMENT, STRETCH, BLOCK = 1 << 20, 1_024, 250_000
 #: Candidate places that are compared at a time.
-CANDIDATES = 1 << 21
+CANDIDATES = 1 << 18
 _SEGMENT = "rows array<long>, doc_ids array<long>, sizes array<int>, terms array<long>, ends array<int>, places array<int>"
 _PLACE_BITS = 32
 # letters and digits in lower case and all bytes beyond ASCII make words, anything else parts them
@@ -78,7 +78,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     Every row of ``docs`` gets a number of its own (``rows``), so null and repeated ids keep their texts apart.
     """
-    return stored(docs.select("doc_id", "text").mapInArrow(_index, _SEGMENT), "phrase-index")
+    return stored(docs.select("doc_id", "text").mapInArrow(_index, _SEGMENT), "phrase-index", large_rows=True)
 
 
 def _reach(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:

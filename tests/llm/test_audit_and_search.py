@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,14 @@ def test_words_may_stand_a_few_places_off(spark):
     index = phrases.build_index(docs)
     assert phrases.find_items(index, items).count() == 0
     assert [(r["first"], r["last"]) for r in phrases.find_items(index, items, slack=1).collect()] == [(0, 4)]
+
+
+def test_large_rows_of_the_phrase_index_are_written_and_read_few_at_a_time(spark):
+    # invented words, each another one, so that nothing compresses
+    docs = spark.range(5, numPartitions=1).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(1, 600000), i -> hex(id * 600000 + i)), ' ')").alias("text"))
+    index = phrases.build_index(docs)
+    sizes = [g.num_rows for f in index.inputFiles() for part in [pq.ParquetFile(f.removeprefix("file://")).metadata]
+             for g in map(part.row_group, range(part.num_row_groups))]
+    assert sum(sizes) == 5 and max(sizes) <= 2
+    assert index.select(F.sum(F.aggregate("sizes", F.lit(0), lambda a, b: a + b))).first()[0] == 5 * 600_000
