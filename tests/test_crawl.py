@@ -177,3 +177,26 @@ def test_registered_shards_continue_by_title(spark, key_type, values):
     got = sorted((r.k, r.job_id) for r in spark.read.parquet(target).collect())
     assert [str(k) for k, _ in got] == [str(r.k) for r in work.orderBy("k").collect()]
     assert [j for _, j in got] == [1] * 10 + [2] * 10
+
+
+def test_jobs_that_share_keys_take_turns_and_store_each_key_once(spark, monkeypatch):
+    monkeypatch.setattr(crawl, "KEYS_PER_WAVE", 100)
+    folders, new_run_dir = [], crawl.new_run_dir
+    monkeypatch.setattr(crawl, "new_run_dir", lambda *a: folders.append(new_run_dir(*a)) or folders[-1])
+    work, (log, target) = spark.range(50).select(F.col("id").alias("k")), _paths(spark)
+    ranges = crawl.ranges_frame(spark, [CrawlJob(i, ("k",), 7) for i in range(6)], ["bigint"])
+
+    def handler(chunk):
+        return chunk.select("job_id", "chunk_no", "k")
+
+    part = crawl.run_crawl(work, ranges, ("k",), log, target, handler, deadline=_after(1))
+    assert part.waves == 1 and not part.finished
+    assert sorted({r.job_id for r in part.chunks.collect()}) == [0, 1] and read_log(spark, log).count() == 16
+    log, target = _paths(spark)
+    whole = crawl.run_crawl(work, ranges, ("k",), log, target, handler)
+    assert whole.waves == 3 and whole.finished
+    assert sorted((r.job_id, r.chunk_no, r.key_count) for r in whole.chunks.collect()) == [
+        (j, c, 7 if c < 8 else 1) for j in range(6) for c in range(1, 9)]
+    assert sorted((r.job_id, r.k) for r in spark.read.parquet(target).collect()) == [(j, k) for j in range(6) for k in range(50)]
+    stored = sum(len(files) > 0 and spark.read.parquet(at).count() for at, _, files in os.walk(folders[-1]) if at.endswith("/keys"))
+    assert stored == 50
