@@ -67,7 +67,7 @@ def committed_target(spark: SparkSession, base: str) -> DataFrame:
     # what the process had written when it died
     unfinished = plan_chunks(rows, ranges_frame(spark, [job], _TYPES), KEYS).where("chunk_no BETWEEN 17 AND 48")
     write_chunks(product_handler(unfinished), target, 16, process_id=1)
-    crawl_table(rows, job, log, target, product_handler, chunks_per_wave=64, chunks_per_partition=64, process_id=2, committed=True)
+    crawl_table(rows, job, log, target, product_handler, chunks_per_partition=64, process_id=2, committed=True)
     last = F.max(F.struct(*KEYS)).alias("last")
     blocks = committed_table(spark, target, log).groupBy("process", "chunk_block").agg(
         F.min("chunk_no").alias("first_chunk"), F.max("chunk_no").alias("last_chunk"), last, F.count(F.lit(1)).alias("key_count"))

@@ -110,3 +110,15 @@ def test_refresh_leaves_the_files_of_untouched_days(spark):
     assert {d for d in files if files[d] == before[1].get(d)} == {"day=2026-03-01", "day=2026-03-03"}
     got = {(r.series_id, str(r.day)): (r.readings, r.payload_sum) for r in spark.read.parquet(f"{run}/days").collect()}
     assert got == {(1, "2026-03-01"): (3, 9), (1, "2026-03-02"): (4, 17), (1, "2026-03-03"): (3, 15), (2, "2026-03-09"): (1, None)}
+
+
+def test_blocks_are_committed_many_at_a_time(spark, monkeypatch):
+    base = _folder(spark, "tables")
+    # 80 keys a chunk: 16 chunks, then three blocks of 64 and one chunk more
+    keys = spark.range(80 * (16 + 3 * 64 + 1)).select((F.col("id") / 64).cast("long").alias("ordinal1"), (F.col("id") % 64).alias("ordinal2"))
+    keys.write.parquet(f"{base}/work_item.parquet")
+    commits, append = [], crawl.append_log
+    monkeypatch.setattr(crawl, "append_log", lambda rows, path: commits.append(path) or append(rows, path))
+    got = sorted((r.first_chunk, r.last_chunk, r.run, r.key_count) for r in targets.committed_target(spark, base).collect())
+    assert got == [(1, 16, 1, 1280), (17, 80, 2, 5120), (81, 144, 2, 5120), (145, 208, 2, 5120), (209, 209, 2, 80)]
+    assert len(commits) == 2
