@@ -24,8 +24,9 @@ def archive_orders(spark: SparkSession, base: str, run: str, before: str) -> Non
     due = orders.where((F.col("o_orderstatus") == "F") & (F.col("o_orderdate") < F.lit(before).cast("timestamp_ntz")))
 
     def move(chunk: DataFrame) -> dict[str, DataFrame]:
+        # a wave holds a limited number of orders, so their keys go to the line items and those are not shuffled
         own = chunk.select("job_id", "chunk_no", F.col("o_orderkey").alias("l_orderkey"))
-        return {"orders": chunk, "lineitem": items.join(own, "l_orderkey")}
+        return {"orders": chunk, "lineitem": items.join(F.broadcast(own), "l_orderkey")}
 
     crawl_table(due, CrawlJob(1, KEYS, 300), f"{run}/log", f"{run}/archive", move, "rows", chunks_per_partition=64)
 
@@ -38,7 +39,8 @@ def orders_archive(spark: SparkSession, base: str, run: str | None = None) -> Da
         archive_orders(spark, base, run, before)
         reached.append(read_log(spark, f"{run}/log").agg(F.max("iteration_num")).first()[0] or 0)
     moved, moved_items = (sink_table(spark, f"{run}/archive/{t}") for t in ("orders", "lineitem"))
-    gone = moved.select("o_orderkey")
+    # tasks hold the keys of moved orders in memory and never sort the tables they are taken from
+    gone = moved.select("o_orderkey").hint("shuffle_hash")
     read_table(spark, base, "orders").join(gone, "o_orderkey", "left_anti").write.mode("overwrite").parquet(f"{run}/orders")
     read_table(spark, base, "lineitem").join(gone, F.col("l_orderkey") == F.col("o_orderkey"), "left_anti").write.mode(
         "overwrite").parquet(f"{run}/lineitem")

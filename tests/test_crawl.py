@@ -137,6 +137,20 @@ def test_block_partitions_rewrite_idempotently(spark):
     assert before == after
 
 
+def test_output_of_one_job_stays_spread_over_tasks(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = spark.range(400, numPartitions=4).selectExpr("id DIV 1000 + 1 AS job_id", "id + 1 AS chunk_no")
+        offsets = spark.createDataFrame([(1, 10)], "job_id BIGINT, iteration_offset BIGINT")
+        placed, _ = crawl._placed(out, 16, offsets, None)
+        rows = placed.select("chunk_no", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r["chunk_no"] for r in rows) == list(range(11, 411))
+    assert len({r["task"] for r in rows}) == 4
+
+
 def test_ranges_of_ranks_hold_the_keys_between_their_bounds(spark, monkeypatch):
     monkeypatch.setattr(crawl, "RANK_BLOCK", 7)
     keys = [(k1, k2) for k1 in range(50) for k2 in range(3)]
