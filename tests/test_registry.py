@@ -13,6 +13,7 @@ import pytest
 from keystride.jobs import registry
 from keystride.plans.crawl import CrawlJob, ranges_frame, run_crawl
 from keystride.plans.registry import replace_by_shards
+from keystride.plans.sweep import swept_table
 from keystride.sources.tables import SCHEMAS, read_log, read_table
 
 _RANDOM = random.Random(3)
@@ -85,7 +86,7 @@ def test_every_job_runs_over_its_own_table_and_keys(spark, tables):
     assert {r.job_id for r in titled} == {2, 3} and read_log(spark, f"{run}/log").where("job_id = 1").count() == 3
     assert {r.job_id: r["keys"] for r in registry.registry_run(spark, base, None, run).collect()} == {
         i: 0 if i in (2, 3) else e[1] for i, e in expected.items()}
-    keys = [(r.job_id, r.key_tuple) for r in spark.read.parquet(f"{run}/target").collect()]
+    keys = [(r.job_id, r.key_tuple) for r in swept_table(spark, f"{run}/target", f"{run}/log").collect()]
     assert len(keys) == len(set(keys)) == sum(e[1] for e in expected.values())
     assert registry.registry_run(spark, base, None, run).where("keys > 0").count() == 0
 
