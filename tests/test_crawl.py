@@ -137,6 +137,16 @@ def test_block_partitions_rewrite_idempotently(spark):
     assert before == after
 
 
+def test_single_chunks_are_written_by_many_tasks(spark):
+    _, target = _paths(spark)
+    out = spark.range(120).selectExpr("1L AS job_id", "id DIV 3 + 1 AS chunk_no", "id AS k")
+    for _ in range(2):
+        write_chunks(out, target)
+        files = [name for _, _, names in os.walk(target) for name in names if name.endswith(".parquet")]
+        assert len(files) == 40 and len({name.split("-")[1] for name in files}) == 4
+    assert spark.read.parquet(target).count() == 120
+
+
 def test_output_of_one_job_stays_spread_over_tasks(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
